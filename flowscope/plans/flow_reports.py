@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from flowscope.functions.schema import LINEAGE_COLUMNS
 from flowscope.operators import features as fe
 from flowscope.operators import quality as q
+from flowscope.operators.scaling import scale_matrix
+from flowscope.operators.splits import stratified_split
+from flowscope.session import cut_lineage
 from flowscope.sources.flow_csv import header_table
 from flowscope.sources.tables import read_table
 
@@ -54,3 +57,29 @@ def cleaning_loss_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engineered clean flows as float feature vectors with their targets."""
     return fe.feature_matrix(engineered(spark, data_dir))
+
+
+def split_matrix(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The feature matrix of engineered clean flows with the reproducible split column."""
+    split = stratified_split(engineered(spark, data_dir), seed=seed)
+    return cut_lineage(fe.feature_matrix(split))
+
+
+def scale_standard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features standardised with the train rows' mean and population std."""
+    return scale_matrix(split_matrix(spark, data_dir), "standard")
+
+
+def scale_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features rescaled by the train rows' minimum and range."""
+    return scale_matrix(split_matrix(spark, data_dir), "minmax")
+
+
+def scale_robust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features centred on the exact train median and scaled by the train IQR."""
+    return scale_matrix(split_matrix(spark, data_dir), "robust")
+
+
+def scale_robust_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Robust scaling with approximate train quartiles, for very large training sets."""
+    return scale_matrix(split_matrix(spark, data_dir), "robust_approx", with_stats=True)

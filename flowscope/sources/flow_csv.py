@@ -7,6 +7,7 @@ parsed explicitly, so one file's odd cell never changes another file's types.
 
 from __future__ import annotations
 
+import fnmatch
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +63,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def discover_files(spark: SparkSession, source: str | list[str], patterns: tuple[str, ...] = DEFAULT_PATTERNS) -> list[str]:
-    """The export files of a file, a list or a directory (first pattern with matches wins)."""
+    """The export files of a file, a list or a directory tree (first pattern with matches wins)."""
     if isinstance(source, (list, tuple)):
         return list(source)
     fs, p = _hadoop_fs(spark, source)
@@ -70,9 +71,15 @@ def discover_files(spark: SparkSession, source: str | list[str], patterns: tuple
         raise FileNotFoundError(source)
     if fs.getFileStatus(p).isFile():
         return [str(p)]
+    names = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        status = it.next()
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            names.append((name, str(status.getPath())))
     for pattern in patterns:
-        matches = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, pattern))
-        files = sorted(str(s.getPath()) for s in (matches or []) if s.isFile())
+        files = sorted(path for name, path in names if fnmatch.fnmatch(name, pattern))
         if files:
             return files
     raise FileNotFoundError(f"no flow export matching {patterns} under {source}")
@@ -88,7 +95,7 @@ def read_header_line(spark: SparkSession, path: str) -> list[str]:
         line = reader.readLine() or ""
     finally:
         stream.close()
-    return [cell.strip('"') for cell in line.lstrip("﻿").split(",")]
+    return [cell.strip('"') for cell in line.lstrip("\ufeff").split(",")]
 
 
 def _typed(df: DataFrame, text_columns: tuple[str, ...]) -> DataFrame:

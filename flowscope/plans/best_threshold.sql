@@ -23,7 +23,7 @@ WITH g AS (
     FROM v JOIN best USING (model_version) WHERE v.value = best.best_value GROUP BY v.model_version
 )
 SELECT pick.model_version::INTEGER AS model_version,
-       CASE WHEN pick.best_value > -1e0 THEN round(g.c, 4) ELSE 5e-1 END AS threshold,
+       CASE WHEN pick.best_value > -1e0 THEN round(g.c::DECIMAL(38, 18), 4)::DOUBLE ELSE 5e-1 END AS threshold,
        CASE WHEN pick.best_value > -1e0 THEN pick.best_value ELSE -1e0 END AS best_value,
        'youden_j' AS objective
 FROM pick JOIN g USING (k)

@@ -14,7 +14,7 @@ WITH g AS (
 ), m AS (
     SELECT a.*, tot.P - a.tp AS fn, tot.N - a.fp AS tn FROM a JOIN tot USING (model_version)
 )
-SELECT model_version::INTEGER AS model_version, round(c, 4) AS threshold, 'youden_j' AS objective,
+SELECT model_version::INTEGER AS model_version, round(c::DECIMAL(38, 18), 4)::DOUBLE AS threshold, 'youden_j' AS objective,
        (CASE WHEN tp + fn = 0 THEN 0e0 ELSE tp::DOUBLE / (tp + fn) END)
        + (CASE WHEN tn + fp = 0 THEN 0e0 ELSE tn::DOUBLE / (tn + fp) END) - 1e0 AS value
 FROM m

@@ -11,7 +11,7 @@ WITH r AS (
 )
 SELECT request_id,
        CASE WHEN attack THEN 1 ELSE 0 END::INTEGER AS is_attack,
-       CASE WHEN forced AND round(p, 4) < 999e-3 THEN 999e-3 ELSE round(p, 4) END AS threat_probability,
+       CASE WHEN forced AND round(p::DECIMAL(38, 18), 4)::DOUBLE < 999e-3 THEN 999e-3 ELSE round(p::DECIMAL(38, 18), 4)::DOUBLE END AS threat_probability,
        CASE WHEN NOT attack THEN 'BENIGN'
             WHEN scan THEN 'SYN_PORT_SCAN'
             WHEN flood OR contains(a, 'dos') THEN 'DOS_EXPLOIT_FLOOD'

@@ -9,7 +9,7 @@ from flowscope.functions.schema import LINEAGE_COLUMNS
 from flowscope.operators import features as fe
 from flowscope.operators import quality as q
 from flowscope.operators.scaling import scale_matrix
-from flowscope.operators.splits import stratified_split
+from flowscope.operators.splits import family_holdout_split, sample_flows, stratified_split
 from flowscope.session import cut_lineage
 from flowscope.sources.flow_csv import header_table
 from flowscope.sources.tables import read_table
@@ -83,3 +83,18 @@ def scale_robust(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_robust_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust scaling with approximate train quartiles, for very large training sets."""
     return scale_matrix(split_matrix(spark, data_dir), "robust_approx", with_stats=True)
+
+
+def split_flows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Engineered clean flows with the reproducible 70/15/15 split column (stratified by target)."""
+    return stratified_split(engineered(spark, data_dir), seed=seed)
+
+
+def holdout_flows(spark: SparkSession, data_dir: str, test_attacks: list[str] | None = None) -> DataFrame:
+    """Engineered clean flows split so that whole attack families are only in test."""
+    return family_holdout_split(engineered(spark, data_dir), test_attacks)
+
+
+def sampled_flows(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """An exactly sized seeded sample of the engineered clean flows."""
+    return sample_flows(engineered(spark, data_dir), fraction, seed)

@@ -79,6 +79,45 @@ def running_sums(
     return out
 
 
+def cumulative_sums(
+    df: DataFrame,
+    group_cols: list[str],
+    order_col: str,
+    sum_cols: list[str],
+    bucket: Column,
+    suffix: str = "_through",
+    total_suffix: str = "_total",
+) -> DataFrame:
+    """Add ``<c><suffix>``: the sum of ``c`` over rows of the same group whose ``order_col``
+    is at most this row's (ties included), and ``<c><total_suffix>``: the group's sum.
+
+    Rows need not be distinct per value: equal values share one running total, since the
+    in-bucket window is a range frame. ``bucket`` must not decrease with ``order_col``.
+    The group totals come from the bucket totals, so they cost no extra shuffle.
+    """
+    b = df.withColumn(_BUCKET, bucket)
+    totals = b.groupBy(*group_cols, _BUCKET).agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    w_buckets = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    w_group = Window.partitionBy(*group_cols)
+    offsets = totals.select(
+        *group_cols,
+        _BUCKET,
+        *[F.coalesce(F.sum(f"_t_{c}").over(w_buckets), F.lit(0)).alias(f"_o_{c}") for c in sum_cols],
+        *[F.sum(f"_t_{c}").over(w_group).alias(f"{c}{total_suffix}") for c in sum_cols],
+    )
+    joined = b.join(offsets, on=[*group_cols, _BUCKET], how="inner")
+    w_in = (
+        Window.partitionBy(*group_cols, _BUCKET)
+        .orderBy(F.col(order_col).asc())
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return joined.select(
+        *df.columns,
+        *[(F.col(f"_o_{c}") + F.sum(c).over(w_in)).alias(f"{c}{suffix}") for c in sum_cols],
+        *[F.col(f"{c}{total_suffix}") for c in sum_cols],
+    )
+
+
 def value_counts(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
     """One row per distinct ``(group, value)`` with its multiplicity ``n``."""
     return df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("n"))
@@ -99,18 +138,16 @@ def exact_percentiles(
     """
     vals = df.where(F.col(value_col).isNotNull())
     counts = value_counts(vals, group_cols, value_col)
-    ranked = running_sums(
+    ranked = cumulative_sums(
         counts,
         group_cols,
         value_col,
         ["n"],
         bucket if bucket is not None else log_bucket(value_col),
-    )
-    sizes = counts.groupBy(*group_cols).agg(F.sum("n").alias("_size"))
-    ranked = ranked.join(sizes, on=group_cols, how="inner")
+    ).withColumnRenamed("n_total", "_size")
     # Rows of the group's sorted list held by this distinct value: [first, last].
-    first = F.col("n_before")
-    last = F.col("n_before") + F.col("n") - F.lit(1)
+    first = F.col("n_through") - F.col("n")
+    last = F.col("n_through") - F.lit(1)
     picks = []
     for name, p in percents.items():
         pos = (F.col("_size") - F.lit(1)).cast("double") * F.lit(p / 100.0)

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowscope.functions.joins import collect_small, join_small
+from flowscope.functions.joins import collect_small, join_bounded
 from flowscope.functions.schema import LABEL, SPLIT, TARGET
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -35,20 +35,33 @@ def largest_remainder(total: int, sizes: dict, grand: int) -> dict:
     return quota
 
 
-def seeded_positions(df: DataFrame, strata: list[str], seed: int, content: list[str] | None = None) -> DataFrame:
-    """Add ``_pos``: the row's 0-based position inside its stratum, ordered by a seeded content hash."""
+def seeded_positions(
+    df: DataFrame,
+    strata: list[str],
+    seed: int,
+    content: list[str] | None = None,
+    rows: int | None = None,
+    strata_count: int | None = None,
+) -> DataFrame:
+    """Add ``_pos``: the row's 0-based position inside its stratum, ordered by a seeded content hash.
+
+    ``rows`` is the table's row count and ``strata_count`` its number of strata, when the
+    caller knows them; they size the buckets and bound the offsets table.
+    """
     cols = content or df.columns
     h1 = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
     h2 = F.hash(F.lit(seed + 1), *[F.col(c) for c in cols])
     keyed = df.withColumn("_h1", h1).withColumn("_h2", h2)
-    n = keyed.count()
+    n = rows if rows is not None else keyed.count()
     bits = max(4, min(24, math.ceil(math.log2(max(n, 1) / ROWS_PER_BUCKET + 1))))
     # An arithmetic shift keeps the signed hash order, so buckets are hash-order prefixes.
     keyed = keyed.withColumn("_b", F.shiftright(F.col("_h1"), 64 - bits))
     totals = keyed.groupBy(*strata, "_b").agg(F.count(F.lit(1)).alias("_t"))
     w = Window.partitionBy(*strata).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*strata, "_b", F.coalesce(F.sum("_t").over(w), F.lit(0)).alias("_off"))
-    joined = join_small(keyed, offsets, on=[*strata, "_b"], how="inner")
+    # One offsets row per (stratum, bucket): the bound is the stratum count times 2**bits.
+    bound = strata_count * (1 << bits) if strata_count is not None else n
+    joined = join_bounded(keyed, offsets, on=[*strata, "_b"], row_bound=bound, how="inner")
     w_in = Window.partitionBy(*strata, "_b").orderBy("_h1", "_h2")
     return joined.withColumn("_pos", F.col("_off") + F.row_number().over(w_in) - F.lit(1)).drop("_h1", "_h2", "_b", "_off")
 
@@ -76,11 +89,11 @@ def stratified_split(
     test_q = largest_remainder(n_test, sizes, n)
     rest = {k: sizes[k] - test_q[k] for k in sizes}
     val_q = largest_remainder(n_val, rest, n - n_test)
-    return _assign(df, stratify, seed, test_q, val_q)
+    return _assign(df, stratify, seed, test_q, val_q, n)
 
 
-def _assign(df: DataFrame, stratify: str, seed: int, test_q: dict, val_q: dict) -> DataFrame:
-    pos = seeded_positions(df, [stratify], seed)
+def _assign(df: DataFrame, stratify: str, seed: int, test_q: dict, val_q: dict, rows: int) -> DataFrame:
+    pos = seeded_positions(df, [stratify], seed, rows=rows, strata_count=len(test_q))
     tq = F.lit(0)
     vq = F.lit(0)
     for k in test_q:
@@ -107,7 +120,7 @@ def family_holdout_split(
     n = sum(sizes.values())
     n_val = math.ceil(n * validation_ratio)
     val_q = largest_remainder(n_val, sizes, n)
-    split_rest = _assign(rest, stratify, seed, {k: 0 for k in sizes}, val_q)
+    split_rest = _assign(rest, stratify, seed, {k: 0 for k in sizes}, val_q, n)
     return split_rest.unionByName(df.where(held).withColumn(SPLIT, F.lit(TEST)))
 
 
@@ -117,5 +130,5 @@ def sample_flows(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
         return df
     n = df.count()
     k = math.floor(n * fraction)
-    pos = seeded_positions(df.withColumn("_one", F.lit(1)), ["_one"], seed, content=df.columns)
+    pos = seeded_positions(df.withColumn("_one", F.lit(1)), ["_one"], seed, content=df.columns, rows=n, strata_count=1)
     return pos.where(F.col("_pos") < k).drop("_pos", "_one")

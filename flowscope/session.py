@@ -4,7 +4,7 @@ Jobs that write intermediate or final tables (prepared datasets, event logs, exp
 batches, stream checkpoints) place them under the cluster's shared checkpoint folder,
 ``spark.checkpoint.dir``. On a cluster that setting must name shared storage. When a
 session has none (a laptop or a unit test), a fresh local folder is created once and
-registered on the session, so later calls agree on it.
+registered on the SparkContext, so later calls agree on it.
 """
 
 from __future__ import annotations
@@ -43,14 +43,14 @@ def build_session(master: str | None = None, app_name: str = "flowscope", **conf
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables of this session."""
-    root = spark.conf.get(_CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get(_CHECKPOINT_CONF, None)
     if not root:
+        # The setting is fixed once a session starts; the context remembers the folder.
         root = tempfile.mkdtemp(prefix="flowscope-checkpoints-")
-        spark.conf.set(_CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.removeprefix("file:")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().removeprefix("file:")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

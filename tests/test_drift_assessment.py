@@ -43,6 +43,70 @@ def test_ks_matches_brute_force(spark):
     assert dr.ks_drift(ref, cur, ["v"]).collect()[0].ks_statistic == pytest.approx(d)
 
 
+def _brute_ks(a, b):
+    import numpy as np
+
+    a, b = np.sort(np.asarray(a, float)), np.sort(np.asarray(b, float))
+    pts = np.union1d(a, b)
+    fa = np.searchsorted(a, pts, side="right") / len(a)
+    fb = np.searchsorted(b, pts, side="right") / len(b)
+    return float(np.max(np.abs(fa - fb)))
+
+
+def _finite(values):
+    import math
+
+    return [float(v) for v in values if v is not None and math.isfinite(float(v))]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_drift_by_day_matches_days_cleaned_apart(spark, data_root, folder):
+    """One pass over all days equals cleaning each day on its own and comparing with numpy."""
+    import os
+
+    from flowscope.plans import drift_jobs as dj
+    from flowscope.sources.tables import read_table
+
+    data_dir = os.path.join(data_root, folder)
+    got = {(r.day, r.feature): r for r in dj.drift_by_day(spark, data_dir).collect()}
+    flows = read_table(spark, data_dir, "flow_records")
+    ref = dj.period_features(flows, [2]).toPandas()
+    feats = dr.drift_features(dj.period_features(flows, [2]))
+    want = {}
+    for day in (3, 4, 5, 6):
+        cur = dj.period_features(flows, [day]).toPandas()
+        for f in feats:
+            a, b = _finite(ref[f]), _finite(cur[f])
+            if a and b:
+                want[(day, f)] = (len(a), len(b), _brute_ks(a, b))
+    assert set(got) == set(want)
+    for key, (n_ref, n_cur, d) in want.items():
+        r = got[key]
+        assert (r.n_reference, r.n_current) == (n_ref, n_cur)
+        assert r.ks_statistic == pytest.approx(d, abs=1e-12)
+
+
+def test_feature_drift_periods_overlap(spark):
+    """A day in both periods counts on both sides; other days are left out."""
+    from flowscope.functions.schema import TARGET
+
+    base = spark.createDataFrame(
+        [(1, 1.0), (1, 2.0), (2, 2.0), (2, 3.0), (3, 9.0)], "day int, v double"
+    ).withColumn(TARGET, F.lit(0))
+    tagged = base.withColumn(
+        "period",
+        F.explode(
+            F.filter(
+                F.array(F.when(F.col("day").isin(1, 2), F.lit("reference")), F.when(F.col("day") == 2, F.lit("current"))),
+                lambda n: n.isNotNull(),
+            )
+        ),
+    )
+    r = dr.ks_drift_periods(tagged, ["v"], "period", "reference", ["current"]).collect()[0]
+    assert (r.n_reference, r.n_current) == (4, 2)
+    assert r.ks_statistic == pytest.approx(_brute_ks([1, 2, 2, 3], [2, 3]))
+
+
 def rules(spark, rows):
     return spark.createDataFrame(rows, "rule_set string, metric string, minimum double, maximum double, improvement_required boolean")
 

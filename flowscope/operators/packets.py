@@ -73,9 +73,29 @@ def flow_features(
         F.min(gap).alias("_gap_min"),
         *[_flag_count(bit).alias(f"_{name}") for name, bit in TCP_FLAGS.items()],
     )
+    flat = agg.withColumns(
+        {
+            "_first_us": F.unix_micros(F.col("_first").getField(ts).cast("timestamp")),
+            "_first_port": F.col("_first").getField("dst_port"),
+            "_first_protocol": F.col("_first").getField("protocol"),
+        }
+    )
+    return features_from_totals(flat, [key], single_packet_us)
+
+
+def features_from_totals(totals: DataFrame, keys: list[str], single_packet_us: float = FILE_SINGLE_PACKET_US) -> DataFrame:
+    """The 64 base flow features from one row of running totals per flow.
+
+    ``totals`` carries ``_n`` frames, ``_bytes``, length ``_len_max/_len_min/_len_mean/
+    _len_std/_len_var``, ``_first_us``/``_last_us`` (first and last frame in capture order),
+    ``_first_port``/``_first_protocol`` (of the first frame), gap ``_gap_mean/_gap_std/
+    _gap_max/_gap_min`` and one count per TCP flag (``_FIN`` ... ``_URG``). The batch and
+    the streaming flow builders both end here.
+    """
+    agg = totals
     n = F.col("_n")
     multi = n > 1
-    first_us = F.unix_micros(F.col("_first").getField(ts).cast("timestamp"))
+    first_us = F.col("_first_us")
     duration = F.when(multi, (F.col("_last_us") - first_us).cast("double")).otherwise(F.lit(single_packet_us))
     gap_mean = F.when(multi, F.col("_gap_mean")).otherwise(duration)
     gap_std = F.when(multi, F.col("_gap_std")).otherwise(F.lit(0.0))
@@ -85,8 +105,8 @@ def flow_features(
     bytes_s = F.col("_bytes") / seconds
     packets_s = n / seconds
     zero = F.lit(0.0)
-    port = F.coalesce(F.col("_first").getField("dst_port").cast("double"), F.lit(DEFAULT_PORT))
-    proto = F.coalesce(F.col("_first").getField("protocol").cast("double"), F.lit(DEFAULT_PROTOCOL))
+    port = F.coalesce(F.col("_first_port").cast("double"), F.lit(DEFAULT_PORT))
+    proto = F.coalesce(F.col("_first_protocol").cast("double"), F.lit(DEFAULT_PROTOCOL))
     values: dict[str, Column] = {
         "Destination_Port": port,
         "Protocol": proto,
@@ -130,4 +150,4 @@ def flow_features(
         "act_data_pkt_fwd": n,
         "min_seg_size_forward": F.lit(HEADER_BYTES_PER_PACKET),
     }
-    return agg.select(key, *[values.get(c, zero).cast("double").alias(c) for c in BASE_FEATURES])
+    return agg.select(*keys, *[values.get(c, zero).cast("double").alias(c) for c in BASE_FEATURES])

@@ -1,4 +1,4 @@
-"""Streaming jobs over the stored gateway requests and security events.
+"""Streaming jobs over the stored gateway requests, security events and decoded frames.
 
 Each run streams the whole table through the query (available-now trigger) and returns
 the final result; state and outputs live under a new folder of the shared checkpoint
@@ -15,6 +15,7 @@ from flowscope.session import scratch_path
 from flowscope.sources.event_log import EventLog
 from flowscope.sources.tables import read_table, table_path
 from flowscope.streaming.detect import run_detection
+from flowscope.streaming.flows import run_flow_features
 from flowscope.streaming.kpis import run_hourly_counts
 
 
@@ -35,3 +36,22 @@ def stream_threat_kpis(spark: SparkSession, data_dir: str, state_root: str | Non
     """Hourly per-type dashboard counts, kept current as security events stream in."""
     root = state_root or scratch_path(spark, "stream-kpis")
     return run_hourly_counts(spark, table_path(data_dir, "security_events"), root)
+
+
+# A flow ends after this many seconds without a frame of its key.
+IDLE_GAP_SECONDS = 120.0
+
+
+def stream_flow_features(
+    spark: SparkSession,
+    data_dir: str,
+    idle_gap_seconds: float = IDLE_GAP_SECONDS,
+    watermark_delay: str = "10 minutes",
+    state_root: str | None = None,
+) -> DataFrame:
+    """Decoded frames streamed into flows that end after an idle gap, with their 64 features.
+
+    Each closed flow is one row: capture file, flow start, frame count and the features.
+    """
+    root = state_root or scratch_path(spark, "stream-flows")
+    return run_flow_features(spark, table_path(data_dir, "packets"), root, idle_gap_seconds, watermark_delay)

@@ -1,21 +1,27 @@
 """Flow features from a stream of decoded frames.
 
 A flow is a run of frames of one flow key (by default one capture file), in capture
-order, whose consecutive gaps stay within an idle gap. Each key's state is a fixed set
-of running totals of its open flow: frame count, bytes, length mean and spread (merged
-with Chan's parallel formulas), gap count, mean, spread and extremes, the first frame's
-port, protocol and time, the last frame's time and the TCP flag counts. Every
-micro-batch folds a key's new frames into those totals in capture order:
+order, whose consecutive gaps stay within an idle gap. Each open flow is a fixed set
+of running totals: frame count, bytes, length mean and spread (merged with Chan's
+parallel formulas), gap count, mean, spread and extremes, the first frame's port,
+protocol and time, the last frame's time and the TCP flag counts. Every micro-batch
+folds the new frames into those totals in capture order:
 
 - a gap above the idle gap closes the open flow, which is emitted at once;
 - an event-time timeout closes a flow when the watermark passes its latest frame plus
   the idle gap, and emits it then.
 
-State never grows with a flow's length, so a key that carries most frames is folded
-batch by batch in constant memory. Emitted totals go through the same projection as
-the batch flow builder, so a closed flow has the same 64 features in both paths.
-Flows still open when the input pauses stay in state until later frames move the
-watermark past them.
+State is kept per hash bucket of the flow key, as one column of totals per field with
+one entry per open flow of the bucket, and a bucket's frames are folded with
+vectorised numpy across all its keys. The streaming state operator has a fixed cost
+per group, so grouping by a fixed number of buckets instead of by key bounds that cost
+however many captures arrive. A bucket's state holds at most one entry per key with an
+open flow, never frames, so it does not grow with a flow's length. The bucket count
+must stay the same for the life of a checkpoint.
+
+Emitted totals go through the same projection as the batch flow builder, so a closed
+flow has the same 64 features in both paths. Flows still open when the input pauses
+stay in state until later frames move the watermark past them.
 """
 
 from __future__ import annotations
@@ -59,15 +65,33 @@ TOTAL_NAMES = [name for name, _ in TOTALS]
 STATE_SCHEMA = ", ".join(f"{n} {t}" for n, t in TOTALS)
 
 
-def _merge_moments(n_a, mean_a, m2_a, n_b, mean_b, m2_b):
-    """Count, mean and sum of squared deviations of two disjoint parts (Chan et al.)."""
-    n = n_a + n_b
-    if n == 0:
-        return 0, 0.0, 0.0
-    delta = mean_b - mean_a
-    mean = mean_a + delta * n_b / n
-    m2 = m2_a + m2_b + delta * delta * n_a * n_b / n
-    return n, mean, m2
+# Hash buckets of the flow key that hold the streaming state; fixed per checkpoint.
+STATE_BUCKETS = 1024
+_INTS = {name for name, kind in TOTALS if kind == "long"}
+# Open flows in state: the key and every total, one array element per open flow. Port
+# and protocol are doubles there, NaN where the first frame had none.
+_STATE_FIELDS = ["key", *TOTAL_NAMES]
+OPEN_FLOWS_SCHEMA = "key array<string>, " + ", ".join(
+    f"{n} array<{'bigint' if n in _INTS and n not in ('first_port', 'first_protocol') else 'double'}>" for n in TOTAL_NAMES
+)
+
+
+def _dtype(name: str):
+    if name == "key":
+        return object
+    return np.int64 if name in _INTS and name not in ("first_port", "first_protocol") else np.float64
+
+
+def _no_flows() -> dict:
+    return {name: np.array([], dtype=_dtype(name)) for name in _STATE_FIELDS}
+
+
+def _take(flows: dict, index) -> dict:
+    return {k: v[index] for k, v in flows.items()}
+
+
+def _concat(*parts: dict) -> dict:
+    return {k: np.concatenate([p[k] for p in parts]).astype(_dtype(k)) for k in _STATE_FIELDS}
 
 
 def _segment_moments(values: np.ndarray, valid: np.ndarray, starts: np.ndarray):
@@ -83,105 +107,155 @@ def _segment_moments(values: np.ndarray, valid: np.ndarray, starts: np.ndarray):
     return counts, means, m2, mins, maxs
 
 
-def _fold(pdf: pd.DataFrame, seq: str, idle_us: int, open_flow: dict | None) -> tuple[list[dict], dict]:
-    """Fold one batch of a key's frames into its open flow: (closed flows, new open flow).
+def _merge_moments(n_a, mean_a, m2_a, n_b, mean_b, m2_b):
+    """Count, mean and sum of squared deviations of disjoint parts, element-wise (Chan et al.)."""
+    n = n_a + n_b
+    safe = np.where(n > 0, n, 1)
+    delta = mean_b - mean_a
+    mean = np.where(n > 0, mean_a + delta * n_b / safe, 0.0)
+    m2 = np.where(n > 0, m2_a + m2_b + delta * delta * n_a * n_b / safe, 0.0)
+    return n, mean, m2
+
 
-    ``pdf`` holds ``seq``, ``_us`` (frame time in UTC microseconds), ``length``,
-    ``protocol``, ``dst_port`` and ``tcp_flags``.
+def _combine(a: dict, b: dict) -> dict:
+    """Totals of flows whose frames ``b`` follow frames ``a``, element-wise."""
+    n, len_mean, len_m2 = _merge_moments(a["n"], a["len_mean"], a["len_m2"], b["n"], b["len_mean"], b["len_m2"])
+    gap_n, gap_mean, gap_m2 = _merge_moments(
+        a["gap_n"], a["gap_mean"], a["gap_m2"], b["gap_n"], b["gap_mean"], b["gap_m2"]
+    )
+    out = {k: a[k] for k in ("key", "first_seq", "first_us", "first_port", "first_protocol")}
+    out.update(
+        {
+            "last_seq": b["last_seq"],
+            "last_us": b["last_us"],
+            "max_us": np.maximum(a["max_us"], b["max_us"]),
+            "n": n,
+            "bytes": a["bytes"] + b["bytes"],
+            "len_mean": len_mean,
+            "len_m2": len_m2,
+            "len_min": np.minimum(a["len_min"], b["len_min"]),
+            "len_max": np.maximum(a["len_max"], b["len_max"]),
+            "gap_n": gap_n,
+            "gap_mean": gap_mean,
+            "gap_m2": gap_m2,
+            "gap_min": np.minimum(a["gap_min"], b["gap_min"]),
+            "gap_max": np.maximum(a["gap_max"], b["gap_max"]),
+            **{name: a[name] + b[name] for name in FLAG_NAMES},
+        }
+    )
+    return out
+
+
+def _values(pdf: pd.DataFrame, name: str, order: np.ndarray) -> np.ndarray:
+    return pdf[name].to_numpy(dtype=np.float64, na_value=np.nan)[order]
+
+
+def fold_frames(pdf: pd.DataFrame, key: str, seq: str, idle_us: int, open_flows: dict) -> tuple[dict, dict]:
+    """Fold a batch of frames of several keys into their open flows.
+
+    ``pdf`` holds ``key``, ``seq``, ``_us`` (frame time in UTC microseconds), ``length``,
+    ``protocol``, ``dst_port`` and ``tcp_flags``; ``open_flows`` holds at most one open
+    flow per key. Returns (closed flows, open flows), each a dict of aligned arrays.
     """
-    pdf = pdf.sort_values(seq, kind="stable")
-    us = pdf["_us"].to_numpy(dtype=np.int64)
-    seqs = pdf[seq].to_numpy(dtype=np.int64)
-    length = pdf["length"].to_numpy(dtype=np.float64)
-    prev = np.empty(len(us), dtype=np.float64)
+    keys_raw = pdf[key].to_numpy(dtype=object)
+    codes, _ = pd.factorize(keys_raw)
+    seqs_raw = pdf[seq].to_numpy(dtype=np.int64)
+    order = np.lexsort((seqs_raw, codes))
+    keys = keys_raw[order]
+    seqs = seqs_raw[order]
+    us = pdf["_us"].to_numpy(dtype=np.int64)[order]
+    length = _values(pdf, "length", order)
+    rows = len(us)
+
+    key_start = np.ones(rows, dtype=bool)
+    key_start[1:] = codes[order][1:] != codes[order][:-1]
+    first_rows = np.flatnonzero(key_start)
+    where_open = {k: i for i, k in enumerate(open_flows["key"])}
+    open_of_key = np.array([where_open.get(k, -1) for k in keys[first_rows]], dtype=np.int64)
+    has_open = open_of_key >= 0
+
+    prev = np.empty(rows, dtype=np.float64)
     prev[1:] = us[:-1]
-    prev[0] = open_flow["last_us"] if open_flow else np.nan
+    # A key's first frame follows its open flow's last frame, if it has one.
+    open_last = open_flows["last_us"][np.maximum(open_of_key, 0)] if len(open_flows["key"]) else 0
+    prev[first_rows] = np.where(has_open, open_last, np.nan)
     gap = us - prev
     breaks = gap > idle_us
-    seg = np.cumsum(breaks)
-    starts = np.flatnonzero(np.diff(np.concatenate([[-1], seg])) != 0)
-    # A flow's first frame carries no gap of that flow, unless it continues the open flow.
+    starts = np.flatnonzero(key_start | breaks)
+    # A flow's first frame carries no gap of that flow, unless it continues an open flow.
     gap_valid = ~np.isnan(gap)
     gap_valid[starts] = False
-    if open_flow is not None and starts[0] == 0 and not breaks[0]:
-        gap_valid[0] = True
-    ln = _segment_moments(length, np.ones(len(length), dtype=bool), starts)
-    byte_sums = np.add.reduceat(length, starts)
-    gp = _segment_moments(np.nan_to_num(gap), gap_valid, starts)
-    flags = pdf["tcp_flags"]
-    flag_sums = {
-        name: np.add.reduceat(((flags.fillna(0).astype("int64") & bit) != 0).to_numpy(dtype=np.float64), starts)
-        for name, bit in TCP_FLAGS.items()
-    }
-    ends = np.append(starts[1:], len(us)) - 1
-    seg_max_us = np.maximum.reduceat(us, starts)
-    ports = pdf["dst_port"].to_numpy(dtype=object)
-    protos = pdf["protocol"].to_numpy(dtype=object)
-    flows = []
-    for i, (a, b) in enumerate(zip(starts, ends)):
-        part = {
-            "first_seq": int(seqs[a]),
-            "first_us": int(us[a]),
-            "first_port": None if pd.isna(ports[a]) else int(ports[a]),
-            "first_protocol": None if pd.isna(protos[a]) else int(protos[a]),
-            "last_seq": int(seqs[b]),
-            "last_us": int(us[b]),
-            "max_us": int(seg_max_us[i]),
-            "n": int(ln[0][i]),
-            "bytes": float(byte_sums[i]),
-            "len_mean": float(ln[1][i]),
-            "len_m2": float(ln[2][i]),
-            "len_min": float(ln[3][i]),
-            "len_max": float(ln[4][i]),
-            "gap_n": int(gp[0][i]),
-            "gap_mean": float(gp[1][i]),
-            "gap_m2": float(gp[2][i]),
-            "gap_min": float(gp[3][i]),
-            "gap_max": float(gp[4][i]),
-            **{name: float(flag_sums[name][i]) for name in FLAG_NAMES},
-        }
-        if i == 0 and open_flow is not None and not breaks[0]:
-            part = _combine(open_flow, part)
-        flows.append(part)
-    if open_flow is not None and breaks[0]:
-        flows.insert(0, open_flow)
-    return flows[:-1], flows[-1]
-
+    continues = has_open & ~breaks[first_rows]
+    gap_valid[first_rows[continues]] = True
 
-def _combine(a: dict, b: dict) -> dict:
-    """Totals of a flow whose frames ``b`` follow frames ``a``."""
-    n, len_mean, len_m2 = _merge_moments(a["n"], a["len_mean"], a["len_m2"], b["n"], b["len_mean"], b["len_m2"])
-    gap_n, gap_mean, gap_m2 = _merge_moments(
-        a["gap_n"], a["gap_mean"], a["gap_m2"], b["gap_n"], b["gap_mean"], b["gap_m2"]
-    )
-    return {
-        "first_seq": a["first_seq"],
-        "first_us": a["first_us"],
-        "first_port": a["first_port"],
-        "first_protocol": a["first_protocol"],
-        "last_seq": b["last_seq"],
-        "last_us": b["last_us"],
-        "max_us": max(a["max_us"], b["max_us"]),
+    ends = np.append(starts[1:], rows) - 1
+    n, len_mean, len_m2, len_min, len_max = _segment_moments(length, np.ones(rows, dtype=bool), starts)
+    gap_n, gap_mean, gap_m2, gap_min, gap_max = _segment_moments(np.nan_to_num(gap), gap_valid, starts)
+    flags = np.nan_to_num(_values(pdf, "tcp_flags", order)).astype(np.int64)
+    segs = {
+        "key": keys[starts],
+        "first_seq": seqs[starts],
+        "first_us": us[starts],
+        "first_port": _values(pdf, "dst_port", order)[starts],
+        "first_protocol": _values(pdf, "protocol", order)[starts],
+        "last_seq": seqs[ends],
+        "last_us": us[ends],
+        "max_us": np.maximum.reduceat(us, starts),
         "n": n,
-        "bytes": a["bytes"] + b["bytes"],
+        "bytes": np.add.reduceat(length, starts),
         "len_mean": len_mean,
         "len_m2": len_m2,
-        "len_min": min(a["len_min"], b["len_min"]),
-        "len_max": max(a["len_max"], b["len_max"]),
+        "len_min": len_min,
+        "len_max": len_max,
         "gap_n": gap_n,
         "gap_mean": gap_mean,
         "gap_m2": gap_m2,
-        "gap_min": min(a["gap_min"], b["gap_min"]),
-        "gap_max": max(a["gap_max"], b["gap_max"]),
-        **{name: a[name] + b[name] for name in FLAG_NAMES},
+        "gap_min": gap_min,
+        "gap_max": gap_max,
+        **{name: np.add.reduceat(((flags & bit) != 0).astype(np.float64), starts) for name, bit in TCP_FLAGS.items()},
     }
+    seg_first = key_start[starts]
+    seg_last = np.append(seg_first[1:], True)
+    # Segments that continue an open flow take over its earlier totals.
+    seg_open = np.full(len(starts), -1, dtype=np.int64)
+    seg_open[np.flatnonzero(seg_first)] = np.where(continues, open_of_key, -1)
+    joined = np.flatnonzero(seg_open >= 0)
+    if len(joined):
+        merged = _combine(_take(open_flows, seg_open[joined]), _take(segs, joined))
+        for k in _STATE_FIELDS:
+            segs[k][joined] = merged[k]
+    # Open flows of keys in this batch end when their key's first frame comes after a gap.
+    ended = open_of_key[has_open & ~continues]
+    untouched = np.ones(len(open_flows["key"]), dtype=bool)
+    untouched[open_of_key[has_open]] = False
+    closed = _concat(_take(open_flows, ended), _take(segs, ~seg_last))
+    still_open = _concat(_take(open_flows, untouched), _take(segs, seg_last))
+    return closed, still_open
+
+
+def expire(flows: dict, watermark_ms: int, idle_ms: int) -> tuple[dict, dict]:
+    """Split open flows into (idle past the watermark, still open)."""
+    expires = flows["max_us"] // 1000 + idle_ms
+    done = expires < watermark_ms
+    return _take(flows, done), _take(flows, ~done)
 
 
-def _rows(key: tuple, flows: list[dict], key_cols: list[str]) -> pd.DataFrame:
-    out = pd.DataFrame([{**dict(zip(key_cols, key)), **f} for f in flows], columns=[*key_cols, *TOTAL_NAMES])
+def _state_row(flows: dict) -> tuple:
+    return tuple(flows[k].tolist() for k in _STATE_FIELDS)
+
+
+def _from_state(row) -> dict:
+    return {k: np.array(list(v), dtype=_dtype(k)) for k, v in zip(_STATE_FIELDS, row)}
+
+
+def _rows(flows: dict, key: str) -> pd.DataFrame:
+    """Closed flows as output rows: the key, then the totals."""
+    out = {key: flows["key"], **{k: flows[k] for k in TOTAL_NAMES}}
     for name in ("first_port", "first_protocol"):
-        out[name] = out[name].astype("Int64")
-    return out
+        v = flows[name].astype(np.float64)
+        out[name] = pd.array(np.where(np.isnan(v), 0, v).astype(np.int64), dtype="Int64")
+        out[name][np.isnan(v)] = pd.NA
+    return pd.DataFrame(out)
 
 
 def flow_totals(
@@ -191,6 +265,7 @@ def flow_totals(
     seq: str = "frame_no",
     ts: str = "ts",
     watermark_delay: str = "10 minutes",
+    buckets: int = STATE_BUCKETS,
 ) -> DataFrame:
     """Running totals of every closed flow of a frame stream, one row per flow (append mode).
 
@@ -198,31 +273,31 @@ def flow_totals(
     """
     idle_us = int(round(idle_gap_seconds * 1e6))
     idle_ms = max(1, idle_us // 1000)
-    state_fields = [name for name, _ in TOTALS]
 
-    def step(keys: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            flow = dict(zip(state_fields, state.get))
-            state.remove()
-            yield _rows(keys, [flow], [key])
-            return
-        open_flow = dict(zip(state_fields, state.get)) if state.exists else None
-        frames_pdf = pd.concat(list(batches), ignore_index=True)
-        closed, current = _fold(frames_pdf, seq, idle_us, open_flow)
+    def step(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        open_flows = _from_state(state.get) if state.exists else _no_flows()
+        closed = _no_flows()
+        if not state.hasTimedOut:
+            frames_pdf = pd.concat(list(batches), ignore_index=True)
+            if len(frames_pdf):
+                closed, open_flows = fold_frames(frames_pdf, key, seq, idle_us, open_flows)
         watermark = state.getCurrentWatermarkMs()
-        expires = current["max_us"] // 1000 + idle_ms
-        if watermark > 0 and expires < watermark:
-            # Already idle for longer than the gap by the stream's own clock: it is closed.
-            closed.append(current)
+        if watermark > 0:
+            # Flows idle for longer than the gap by the stream's own clock are closed.
+            idle, open_flows = expire(open_flows, watermark, idle_ms)
+            closed = _concat(closed, idle)
+        if len(open_flows["key"]):
+            state.update(_state_row(open_flows))
+            next_expiry = int(open_flows["max_us"].min() // 1000 + idle_ms)
+            state.setTimeoutTimestamp(max(next_expiry, watermark + 1))
+        elif state.exists:
             state.remove()
-        else:
-            state.update(tuple(current[f] for f in state_fields))
-            state.setTimeoutTimestamp(max(expires, watermark + 1))
-        if closed:
-            yield _rows(keys, closed, [key])
+        if len(closed["key"]):
+            yield _rows(closed, key)
 
     out_schema = f"{key} string, " + STATE_SCHEMA
     inputs = frames.withWatermark(ts, watermark_delay).select(
+        F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias("_bucket"),
         key,
         seq,
         ts,
@@ -232,10 +307,10 @@ def flow_totals(
         "dst_port",
         "tcp_flags",
     )
-    return inputs.groupBy(key).applyInPandasWithState(
+    return inputs.groupBy("_bucket").applyInPandasWithState(
         step,
         outputStructType=out_schema,
-        stateStructType=STATE_SCHEMA,
+        stateStructType=OPEN_FLOWS_SCHEMA,
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )

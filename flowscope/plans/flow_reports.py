@@ -28,6 +28,15 @@ def engineered(spark: SparkSession, data_dir: str) -> DataFrame:
     return fe.engineer_features(clean(spark, data_dir))
 
 
+def engineered_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engineered clean flows materialised in the shared checkpoint folder.
+
+    Splits and samples read their input twice (stratum sizes, then the rows); reading a
+    materialised copy runs the cleaning, with its whole-row repeat shuffle, only once.
+    """
+    return cut_lineage(engineered(spark, data_dir))
+
+
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored meter column's position, stored name and canonical name."""
     names = [c for c in load_flows(spark, data_dir).columns if c not in LINEAGE_COLUMNS]
@@ -61,7 +70,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_matrix(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The feature matrix of engineered clean flows with the reproducible split column."""
-    split = stratified_split(engineered(spark, data_dir), seed=seed)
+    split = stratified_split(engineered_once(spark, data_dir), seed=seed)
     return cut_lineage(fe.feature_matrix(split))
 
 
@@ -87,14 +96,14 @@ def scale_robust_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_flows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Engineered clean flows with the reproducible 70/15/15 split column (stratified by target)."""
-    return stratified_split(engineered(spark, data_dir), seed=seed)
+    return stratified_split(engineered_once(spark, data_dir), seed=seed)
 
 
 def holdout_flows(spark: SparkSession, data_dir: str, test_attacks: list[str] | None = None) -> DataFrame:
     """Engineered clean flows split so that whole attack families are only in test."""
-    return family_holdout_split(engineered(spark, data_dir), test_attacks)
+    return family_holdout_split(engineered_once(spark, data_dir), test_attacks)
 
 
 def sampled_flows(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """An exactly sized seeded sample of the engineered clean flows."""
-    return sample_flows(engineered(spark, data_dir), fraction, seed)
+    return sample_flows(engineered_once(spark, data_dir), fraction, seed)

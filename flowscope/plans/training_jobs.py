@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from flowscope.operators import training as tr
-from flowscope.plans.flow_reports import engineered
+from flowscope.plans.flow_reports import engineered_once
 from flowscope.session import cut_lineage, scratch_path
 
 # The search space tuned by default: a decision tree, cheap enough for many trials.
@@ -27,7 +27,7 @@ DEFAULT_SPACE = [
 
 def frame(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[DataFrame, list[str]]:
     """The split, finite-valued training frame, materialised once."""
-    f, feats = tr.training_frame(engineered(spark, data_dir), seed=seed)
+    f, feats = tr.training_frame(engineered_once(spark, data_dir), seed=seed)
     return cut_lineage(f), feats
 
 

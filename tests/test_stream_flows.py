@@ -64,24 +64,47 @@ def test_one_batch_emits_gap_closed_and_timed_out_flows(spark, data_root, folder
     compare(got, expected.where(closed).collect())
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_flows_continue_across_micro_batches(spark, data_root, folder):
-    """Each capture's first frames arrive in one batch and the rest in the next."""
-    frames = spark.read.parquet(os.path.join(data_root, folder, "packets.parquet"))
+def _halves_folder(spark, frames):
+    """Two frame files: each capture's first half of frames, then the rest."""
     halves = frames.withColumn(
         "_half",
         F.when(F.percent_rank().over(Window.partitionBy("capture_file").orderBy("frame_no")) < 0.5, 0).otherwise(1),
     )
     src = tempfile.mkdtemp(prefix="frames-")
+    files = []
     for half in (0, 1):
         part = halves.where(F.col("_half") == half).drop("_half").coalesce(1)
         part.write.parquet(os.path.join(src, f"part{half}"))
-    folder_in = tempfile.mkdtemp(prefix="frames-in-")
-    for half in (0, 1):
         (name,) = [f for f in os.listdir(os.path.join(src, f"part{half}")) if f.endswith(".parquet")]
-        os.link(os.path.join(src, f"part{half}", name), os.path.join(folder_in, f"frames-{half}.parquet"))
+        files.append(os.path.join(src, f"part{half}", name))
+    return files
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_flows_continue_across_micro_batches(spark, data_root, folder):
+    """Each capture's first frames arrive in one batch and the rest in the next."""
+    frames = spark.read.parquet(os.path.join(data_root, folder, "packets.parquet"))
+    folder_in = tempfile.mkdtemp(prefix="frames-in-")
+    for i, path in enumerate(_halves_folder(spark, frames)):
+        os.link(path, os.path.join(folder_in, f"frames-{i}.parquet"))
     got = run_flow_features(
         spark, folder_in, tempfile.mkdtemp(prefix="flows-"), IDLE, "3650 days", max_files_per_trigger=1
     ).collect()
     expected = batch_flows(frames).where(F.col("flow_no") < F.col("last_no"))
     compare(got, expected.collect())
+
+
+def test_restart_resumes_open_flows_and_emits_each_flow_once(spark, data_root):
+    """Stop after the first half of the frames, restart on the same checkpoint with the rest."""
+    frames = spark.read.parquet(os.path.join(data_root, "sf0.001", "packets.parquet"))
+    first, second = _halves_folder(spark, frames)
+    folder_in = tempfile.mkdtemp(prefix="frames-in-")
+    state = tempfile.mkdtemp(prefix="flows-")
+    os.link(first, os.path.join(folder_in, "frames-0.parquet"))
+    early = run_flow_features(spark, folder_in, state, IDLE, "3650 days").count()
+    os.link(second, os.path.join(folder_in, "frames-1.parquet"))
+    got = run_flow_features(spark, folder_in, state, IDLE, "3650 days").collect()
+    expected = batch_flows(frames).where(F.col("flow_no") < F.col("last_no")).collect()
+    assert 0 < early < len(expected)
+    assert len(got) == len({(r.capture_file, r.flow_start) for r in got})
+    compare(got, expected)

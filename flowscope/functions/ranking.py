@@ -118,6 +118,35 @@ def cumulative_sums(
     )
 
 
+def previous_value(
+    df: DataFrame,
+    group_cols: list[str],
+    order_col: str,
+    value: Column,
+    out_col: str,
+    span: int = 1 << 20,
+) -> DataFrame:
+    """Add ``out_col``: ``value`` of the previous row of the group in ``order_col`` order
+    (null for the group's first row), like ``lag`` over the group, without a one-task window.
+
+    ``order_col`` is integral (a frame number). Rows are cut into ranges of ``span``
+    consecutive order values: the lag runs inside ``(group, range)``, the last value of
+    each range is kept in a table with one row per non-empty range, and a range's first
+    row takes the last value of the group's previous non-empty range. A group holding
+    most rows is spread over its ranges.
+    """
+    rng = F.floor(F.col(order_col) / F.lit(span)).cast("long")
+    ranged = df.withColumn("_range", rng).withColumn("_value", value)
+    w = Window.partitionBy(*group_cols, "_range").orderBy(order_col)
+    inside = ranged.withColumn(out_col, F.lag("_value").over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    ends = ranged.groupBy(*group_cols, "_range").agg(F.max_by("_value", F.col(order_col)).alias("_end"))
+    w_ranges = Window.partitionBy(*group_cols).orderBy("_range")
+    before = ends.select(*group_cols, "_range", F.lag("_end").over(w_ranges).alias("_before"))
+    joined = inside.join(before, on=[*group_cols, "_range"], how="left")
+    filled = F.when(F.col("_first"), F.col("_before")).otherwise(F.col(out_col))
+    return joined.withColumn(out_col, filled).drop("_range", "_value", "_first", "_before")
+
+
 def value_counts(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
     """One row per distinct ``(group, value)`` with its multiplicity ``n``."""
     return df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("n"))

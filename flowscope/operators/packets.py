@@ -1,9 +1,9 @@
 """Packets to flows: gaps between consecutive frames and the 64 base flow features.
 
 A flow is every frame sharing a flow key (by default one capture file), in capture
-order. The gap window and the aggregation are keyed the same way, so Spark shuffles
-the packets once and both run on that partitioning. Flows are bounded by capture
-rotation, so no window or group holds more than one flow.
+order. Each frame's gap to the previous one is found per range of frame numbers, and
+the features are one grouped aggregation with map-side partial aggregation, so a
+capture that holds most frames is still spread over many tasks.
 
 Every frame counts as forward traffic: backward, bulk, active and idle features are
 constant, as in the live path these features feed.
@@ -11,9 +11,10 @@ constant, as in the live path these features feed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowscope.functions.ranking import previous_value
 from flowscope.functions.schema import BASE_FEATURES
 
 # TCP flag bits of the frame's flags byte.
@@ -29,10 +30,14 @@ FILE_SINGLE_PACKET_US = 0.0
 
 
 def packet_gaps(packets: DataFrame, key: str = "capture_file", seq: str = "frame_no", ts: str = "ts") -> DataFrame:
-    """Add ``gap_us``: this frame's time minus the previous frame's, in capture order."""
-    w = Window.partitionBy(key).orderBy(seq)
+    """Add ``gap_us``: this frame's time minus the previous frame's, in capture order.
+
+    The previous frame is found per range of frame numbers, so a capture holding most
+    frames is not sorted in one task.
+    """
     micros = F.unix_micros(F.col(ts).cast("timestamp"))
-    return packets.withColumn("gap_us", micros - F.lag(micros).over(w))
+    with_prev = previous_value(packets, [key], seq, micros, "_prev_us")
+    return with_prev.withColumn("gap_us", micros - F.col("_prev_us")).drop("_prev_us")
 
 
 def _flag_count(bit: int) -> Column:

@@ -115,3 +115,29 @@ def test_decode_captures_on_spark(spark):
         ("/c/a.pcap", 2, 16),
     ]
     assert [r.path for r in cap.rejections_of(decoded).collect()] == ["/c/b.pcapng"]
+
+
+def test_previous_value_equals_lag_across_ranges(spark):
+    """Ranges of 3 frame numbers, gaps in the numbering, copies, a null and a hot capture."""
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from flowscope.functions.ranking import previous_value
+
+    rnd = random.Random(5)
+    rows = []
+    for cap_no, frames in [("hot", 200), ("small", 4), ("one", 1)]:
+        seqs = sorted(rnd.sample(range(1, frames * 3 + 2), frames))
+        for s in seqs:
+            rows.append((cap_no, s, float(rnd.randint(0, 1000))))
+    rows.append(("hot", rows[10][1], rows[10][2]))  # a repeated frame
+    rows.append(("small", 999, None))
+    df = spark.createDataFrame(rows, "cap string, seq long, v double")
+    got = previous_value(df, ["cap"], "seq", F.col("v"), "prev", span=3)
+    want = df.withColumn("prev", F.lag("v").over(Window.partitionBy("cap").orderBy("seq")))
+    def key(r):
+        return (r.cap, r.seq, r.v is None, r.v or 0.0, r.prev is None, r.prev or 0.0)
+
+    assert sorted(got.collect(), key=key) == sorted(want.collect(), key=key)

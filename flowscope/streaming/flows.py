@@ -344,18 +344,26 @@ def flow_rows_from_totals(totals: DataFrame, key: str = "capture_file", single_p
     return features_from_totals(shaped, [key, "flow_start", "frames"], single_packet_us)
 
 
+# Frame files read per micro-batch: bounds the frames one state group folds at a time.
+FILES_PER_TRIGGER = 64
+
+
 def run_flow_features(
     spark: SparkSession,
     frames_path: str,
     state_root: str,
     idle_gap_seconds: float,
     watermark_delay: str = "10 minutes",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Stream every available frame file through the flow builder; return the closed flows.
 
     Closed flows are appended as parquet under ``state_root``; the checkpoint there makes
-    a rerun resume with the same open flows and never emit a flow twice.
+    a rerun resume with the same open flows and never emit a flow twice. Each micro-batch
+    reads at most ``max_files_per_trigger`` files, so a bucket folds a bounded batch of
+    frames however large the backlog. As in any watermarked stream, a frame that arrives
+    more than ``watermark_delay`` behind the newest frame already seen is late and is
+    not folded.
     """
     from flowscope.sources.tables import read_stream
 

@@ -2,8 +2,8 @@
 
 Jobs that write intermediate or final tables (prepared datasets, event logs, export
 batches, stream checkpoints) place them under the cluster's shared checkpoint folder,
-``spark.checkpoint.dir``. On a cluster that setting must name shared storage. When a
-session has none (a laptop or a unit test), a fresh local folder is created once and
+``spark.checkpoint.dir``. On a cluster that setting must name shared storage; without it
+these jobs stop with an error. On a local master a fresh folder is created once and
 registered on the SparkContext, so later calls agree on it.
 """
 
@@ -46,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get(_CHECKPOINT_CONF, None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {_CHECKPOINT_CONF} to a folder that all executors share")
         # The setting is fixed once a session starts; the context remembers the folder.
         root = tempfile.mkdtemp(prefix="flowscope-checkpoints-")
     if not sc.getCheckpointDir():

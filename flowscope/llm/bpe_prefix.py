@@ -119,7 +119,7 @@ class PrefixEncoder:
 def prefix_encoder(path: str) -> tuple[PrefixEncoder, RunEncoder]:
     """The encoder for a vocabulary file, loaded once per Python worker."""
     own = PrefixEncoder(path)
-    return own, RunEncoder(lambda strings: [array("I", own.encode(s)).tobytes() for s in strings], spaced=True)
+    return own, RunEncoder(lambda strings: [array("I", own.encode(s)).tobytes() for s in strings], "".join(own.special))
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str, schema: str, summarise) -> DataFrame:

@@ -67,55 +67,78 @@ def gathered(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray, picks: np.
     return flat[take], bounds
 
 
+def _byte_classes(together: str) -> np.ndarray:
+    """0 for bytes that never end a run, 1 for letters, 2 for punctuation, 3 for a space."""
+    classes = np.zeros(256, np.uint8)
+    classes[list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")] = 2
+    classes[[ord(c) for c in together if ord(c) < 128]] = 0
+    classes[[*range(65, 91), *range(97, 123)]] = 1
+    classes[32] = 3
+    return classes
+
+
 class RunEncoder:
-    """Encodes whole texts, each distinct run of characters between spaces only once.
+    """Encodes whole texts by encoding each distinct run of characters only once.
 
-    ``encode_many`` turns strings into little-endian 32-bit ids. With ``spaced`` the encoding keeps
-    white space and starts a piece at a space that stands between two other characters, as byte-level
-    tokenizers do; a text in which white space meets white space is then encoded as one string.
-    Without it white space is dropped. Up to ``cache_size`` runs are remembered between calls.
+    Runs are cut where word-splitting tokenizers always start a new piece: between an ASCII letter
+    and punctuation, and before a space that a visible character follows. ``together`` holds the
+    characters of special tokens, which stay whole. ``encode_many`` turns strings into little-endian
+    32-bit ids. Up to ``known_size`` runs are remembered from one call to the next.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], spaced: bool, cache_size: int = 400_000):
-        self.encode_many, self.spaced, self.cache_size = encode_many, spaced, cache_size
-        self.cache: dict[str, bytes] = {}
+    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], together: str = "", known_size: int = 1_500_000):
+        self.encode_many, self.known_size = encode_many, known_size
+        self.classes = _byte_classes(together)
+        #: White space, and first bytes of characters that may be white space, after which a space stays in its run.
+        self.visible = np.ones(256, bool)
+        self.visible[[*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3]] = False
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = pa.array([], pa.string())
+        self.flat, self.sizes = np.zeros(0, "<u4"), np.zeros(0, np.int32)
+
+    def runs(self, flat: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The runs of all texts, and the bounds of each text's runs."""
+        kinds = self.classes[flat]
+        cut = np.zeros(len(flat), bool)
+        cut[1:] = (kinds[1:] ^ kinds[:-1] == 3) & (kinds[1:] != 3) & (kinds[:-1] != 3)
+        cut[:-1] |= (kinds[:-1] == 3) & self.visible[flat[1:]]
+        cut[bounds[:-1][np.diff(bounds) > 0]] = True
+        starts = np.flatnonzero(cut)
+        offsets = np.append(starts, len(flat)).astype(np.int32)
+        return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(flat)), np.searchsorted(starts, bounds)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the bounds of each text's ids."""
-        runs = pc.split_pattern(texts, " ")
-        bounds = np.concatenate([[0], np.cumsum(runs.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
-        coded = runs.flatten().dictionary_encode()
-        picks = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        words = coded.dictionary.to_pylist()
-        del runs, coded
-        extra: list[str] = []
-        if self.spaced and len(texts):
-            odd = np.fromiter((not w or w[0].isspace() or w[-1].isspace() for w in words), bool, len(words))
-            whole = np.logical_or.reduceat(odd[picks], bounds[:-1])
-            firsts = picks[bounds[:-1]]
-            extra = [texts[i].as_py() if whole[i] else words[firsts[i]] for i in range(len(texts))]
-            picks[bounds[:-1]] = len(words) + np.arange(len(texts))
-            keep = ~np.repeat(whole, np.diff(bounds))
-            keep[bounds[:-1]] = True
-            bounds = np.concatenate([[0], np.cumsum(keep)])[bounds]
-            picks = picks[keep]
-        new = [w for w in words if w not in self.cache]
-        if len(self.cache) + len(new) > self.cache_size:
-            self.cache = {}
-            new = words
-        lead = " " if self.spaced else ""
-        self.cache.update(zip(new, self.encode_many([lead + w for w in new]), strict=True))
-        values = [self.cache[w] for w in words] + self.encode_many(extra)
-        sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
-        flat = np.frombuffer(b"".join(values), "<u4")
-        del values, new, words
-        ids, ends = gathered(flat, np.cumsum(sizes) - sizes, sizes, picks)
+        runs, bounds = self.runs(*text_bytes(texts))
+        coded = runs.dictionary_encode()
+        places = pc.index_in(coded.dictionary, value_set=self.known)
+        if places.null_count:
+            if len(self.known) + places.null_count > self.known_size:
+                self.forget()
+                places = pa.nulls(len(coded.dictionary), pa.int32())
+            new = coded.dictionary.filter(pc.is_null(places))
+            values = self.encode_many(new.to_pylist())
+            places = places.to_numpy(zero_copy_only=False).copy()
+            places[np.isnan(places)] = len(self.known) + np.arange(len(new))
+            self.known = pa.concat_arrays([self.known, new])
+            self.sizes = np.append(self.sizes, np.fromiter(map(len, values), np.int32, len(values)) // 4)
+            self.flat = np.append(self.flat, np.frombuffer(b"".join(values), "<u4"))
+        else:
+            places = places.to_numpy(zero_copy_only=False)
+        picks = places.astype(np.int64)[coded.indices.to_numpy(zero_copy_only=False)]
+        sizes = self.sizes.astype(np.int64)
+        ids, ends = gathered(self.flat, np.cumsum(sizes) - sizes, sizes, picks)
         return ids, ends[bounds]
 
 
 @lru_cache(maxsize=4)
 def file_encoder(path: str) -> RunEncoder:
-    """A run encoder over a ``tokenizers`` JSON file, loaded once per Python worker."""
+    """A run encoder over a ``tokenizers`` JSON file, loaded once per Python worker.
+
+    The file's pre-tokenizer must split words as byte-level ones do, keeping or dropping white space.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
@@ -129,4 +152,4 @@ def file_encoder(path: str) -> RunEncoder:
             found += [array("I", e.ids).tobytes() for e in part]
         return found
 
-    return RunEncoder(encode_many, spaced=len(tokenizer.encode(" ", add_special_tokens=False).ids) > 0)
+    return RunEncoder(encode_many, "".join(t.content for t in tokenizer.get_added_tokens_decoder().values()))

@@ -6,9 +6,19 @@ import os
 import zlib
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowscope.llm import bpe_prefix, packing, record_files
+from flowscope.llm import (
+    adaptive_scan,
+    bpe_prefix,
+    byte_cnn,
+    language_id,
+    packing,
+    pivot_dedup,
+    record_files,
+    simhash_trees,
+)
 from flowscope.session import scratch_path
 from flowscope.sources.tables import read_table
 
@@ -18,6 +28,47 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def fold(key: str, folds: int) -> Column:
+    """Which of ``folds`` parts a row belongs to, by the checksum of its key as text."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link embeddings of one label with a cosine of 0.93 or more."""
+    return pivot_dedup.linked_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.93)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return adaptive_scan.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), wanted=5)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a quality network that learns from four fifths of the labels."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    network = byte_cnn.fit_quality(documents, read_table(spark, data_dir, "labels").where(fold("doc_id", 5) != 0))
+    score = F.col("quality_score")
+    return byte_cnn.score_quality(documents, network).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprints of all documents, linked where they differ in two bits or fewer."""
+    found = simhash_trees.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, radius=2)
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of all documents with a model that learns from two thirds of them."""
+    documents = read_table(spark, data_dir, "documents")
+    model = language_id.fit_languages(documents.where(fold("doc_id", 3) != 1))
+    return language_id.identify_languages(documents.select("doc_id", "text"), model).select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
 def token_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token records, read the files back, and digest each record."""
     folder = scratch_path(spark, "token-records")

@@ -23,13 +23,16 @@ BLOCK = 2048
 
 
 def padded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of all texts, each filled up with zeros to whole half-chunks, two at least; and their bounds."""
+    """Bytes of all texts, each filled up with zeros to whole half-chunks, two at least; and their bounds.
+
+    Zeros stand before each text and after the last one, so that no filter sees two texts.
+    """
     flat, bounds = text_bytes(texts)
-    halves = np.maximum(2, -(-(np.diff(bounds) + STEP) // HALF))
+    halves = np.maximum(2, -(-(np.diff(bounds) + 2 * STEP) // HALF))
     ends = np.concatenate([[0], np.cumsum(halves)]).astype(np.int64)
-    codes = np.zeros(ends[-1] * HALF, np.uint8)
+    codes = np.zeros(ends[-1] * HALF + STEP, np.uint8)
     for i in range(len(texts)):
-        codes[ends[i] * HALF :][: bounds[i + 1] - bounds[i]] = flat[bounds[i] : bounds[i + 1]]
+        codes[ends[i] * HALF + STEP :][: bounds[i + 1] - bounds[i]] = flat[bounds[i] : bounds[i + 1]]
     return codes, ends
 
 
@@ -46,13 +49,12 @@ class ByteNetwork:
         self.weights = {k: (rng.normal(0, scales.get(k, 0), s)).astype(np.float32) for k, s in shapes.items()}
 
     def activations(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Embedded bytes of each step, and filter activations there."""
+        """Embedded bytes of each step, and filter activations there but for the last one."""
         w = self.weights
         embedded = w["bytes"][codes].reshape(-1, w["filters"].shape[0])
         made = embedded @ w["filters"]
         size = len(w["filter_bias"])
-        active = made[:, :size] + w["filter_bias"]
-        active[:-1] += made[1:, size:]
+        active = made[:-1, :size] + made[1:, size:] + w["filter_bias"]
         return embedded, np.maximum(active, 0, out=active)
 
     def chunks(self, halves: np.ndarray) -> np.ndarray:
@@ -64,10 +66,10 @@ class ByteNetwork:
         """The probability of each text; an empty one is scored like any other."""
         codes, ends = padded(texts)
         parts = []
-        for at in range(0, len(codes), BLOCK * HALF):
+        for at in range(0, len(codes) - STEP, BLOCK * HALF):
             # The last filter of a block reaches into the next.
-            active = self.activations(codes[at : at + BLOCK * HALF + STEP])[1][: BLOCK * HALF // STEP]
-            parts.append(active[: len(active) // (HALF // STEP) * (HALF // STEP)].reshape(-1, HALF // STEP, active.shape[1]).mean(axis=1))
+            active = self.activations(codes[at : at + BLOCK * HALF + STEP])[1]
+            parts.append(active.reshape(-1, HALF // STEP, active.shape[1]).mean(axis=1))
         return self.combined(np.concatenate(parts), ends)[0]
 
     def combined(self, halves: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,7 +95,8 @@ class ByteNetwork:
         back = into_hidden @ (w["hidden"].T / 2)
         into_halves = back + np.concatenate([np.zeros_like(back[:1]), back[:-1]])
         into_active = np.repeat(into_halves / per, per, axis=0) * (active > 0)
-        into_made = np.concatenate([into_active, np.concatenate([np.zeros_like(into_active[:1]), into_active[:-1]])], axis=1)
+        none = np.zeros_like(into_active[:1])
+        into_made = np.concatenate([np.concatenate([into_active, none]), np.concatenate([none, into_active])], axis=1)
         into_bytes = (into_made @ w["filters"].T).reshape(len(codes), -1)
         return {
             "out": error @ pooled, "out_bias": error.sum(keepdims=True),

@@ -17,6 +17,7 @@ from flowscope.llm import (
     packing,
     pivot_dedup,
     record_files,
+    recurrent_lm,
     simhash_trees,
 )
 from flowscope.session import scratch_path
@@ -69,6 +70,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a language model that learns from six sevenths of them."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = recurrent_lm.score_texts(documents, documents.where(fold("doc_id", 7) != 2))
+    return scored.withColumn("held_out", fold("doc_id", 7) == 2)
+
+
 def token_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token records, read the files back, and digest each record."""
     folder = scratch_path(spark, "token-records")

@@ -216,6 +216,19 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """All words above a count that up to ``limit`` words reach, found from a histogram of eighths of powers of two."""
+    step = F.floor(F.log2("n") * 8)
+    steps = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
+    lowest, words = 1 << 10, 0
+    for row in steps:
+        words += row["count"]
+        if words > limit:
+            break
+        lowest = row["step"]
+    return counts.where(step >= lowest)
+
+
 def trained_model(docs: DataFrame, table: WordTable, rounds: int, train_part: int) -> RecurrentModel:
     """Average the weights of all tasks after each round; a round reads one in ``train_part`` documents."""
     model, context = RecurrentModel(table.item_counts()), docs.sparkSession.sparkContext
@@ -259,7 +272,7 @@ def score_texts(
     count_words(training).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     totals = counts.agg(F.sum("n").alias("total"), F.count("*").alias("distinct")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(table_words).toPandas()
+    top = most_frequent(counts, table_words).toPandas().sort_values(["n", "word"], ascending=[False, True])
     table = WordTable(top["word"].tolist(), top["n"].to_numpy(np.int64), totals["total"] or 0, totals["distinct"], items)
     shared = spark.sparkContext.broadcast((table, trained_model(training, table, rounds, train_part)))
 

@@ -19,13 +19,14 @@ _BUCKET = "_rank_bucket"
 
 
 def log_bucket(value: str | Column, per_octave: int = 64) -> Column:
-    """A monotone integer bucket for any double: finer near 0, one octave per ``per_octave``.
+    """A monotone integer bucket for any double: ``per_octave`` buckets between each power of two and the next.
 
     NaN sorts above +Inf in Spark, so it gets the top bucket.
     """
     x = F.col(value) if isinstance(value, str) else value
     x = x.cast("double")
-    mag = F.floor(F.log2(F.lit(1.0) + F.abs(x)) * F.lit(per_octave))
+    # The smallest double is 2 ** -1074, so every magnitude above 0 gets a positive number.
+    mag = F.when(x == 0, 0).otherwise(F.floor((F.log2(F.abs(x)) + 1075) * F.lit(per_octave)) + 1)
     big = F.lit(1 << 40)
     return (
         F.when(F.isnan(x), big + 1)

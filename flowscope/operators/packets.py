@@ -29,6 +29,11 @@ LIVE_SINGLE_PACKET_US = 100.0
 FILE_SINGLE_PACKET_US = 0.0
 
 
+def distinct_frames(packets: DataFrame, key: str = "capture_file", seq: str = "frame_no") -> DataFrame:
+    """One row per frame: a frame stored more than once has the same key and number."""
+    return packets.dropDuplicates([key, seq])
+
+
 def packet_gaps(packets: DataFrame, key: str = "capture_file", seq: str = "frame_no", ts: str = "ts") -> DataFrame:
     """Add ``gap_us``: this frame's time minus the previous frame's, in capture order.
 

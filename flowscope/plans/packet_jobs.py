@@ -20,7 +20,7 @@ def packet_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packet_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 64 base flow features of every capture file's frames."""
-    return pk.flow_features(read_table(spark, data_dir, "packets"))
+    return pk.flow_features(pk.distinct_frames(read_table(spark, data_dir, "packets")))
 
 
 def read_captures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -46,12 +46,11 @@ def stream_flow_features(
     spark: SparkSession,
     data_dir: str,
     idle_gap_seconds: float = IDLE_GAP_SECONDS,
-    watermark_delay: str = "10 minutes",
     state_root: str | None = None,
 ) -> DataFrame:
     """Decoded frames streamed into flows that end after an idle gap, with their 64 features.
 
-    Each closed flow is one row: capture file, flow start, frame count and the features.
+    Each flow is one row: capture file, flow start, frame count and the features.
     """
     root = state_root or scratch_path(spark, "stream-flows")
-    return run_flow_features(spark, table_path(data_dir, "packets"), root, idle_gap_seconds, watermark_delay)
+    return run_flow_features(spark, table_path(data_dir, "packets"), root, idle_gap_seconds)

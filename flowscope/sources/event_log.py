@@ -32,9 +32,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def conform_events(records: DataFrame) -> DataFrame:
-    """Event columns in order with their types; a null metric map becomes an empty map."""
+    """Event columns in order with their types."""
     out = records.select(*EVENT_COLUMNS)
-    out = out.withColumn("flow_metrics", F.coalesce(F.col("flow_metrics"), empty_metrics()))
     typed = [f"CAST({c} AS {t})" for c, t in (x.split(" ", 1) for x in EVENT_SCHEMA.split(", "))]
     return out.selectExpr(*typed).toDF(*EVENT_COLUMNS)
 
@@ -76,11 +75,13 @@ class EventLog:
         """Append the records whose id the log lacks, as batch ``batch_id``.
 
         Rerunning the same batch rewrites only that batch's folder, so it adds nothing.
+        A missing metric map is stored as an empty one; rows already in the log never change.
         Rows keep their input partitioning; each task writes the dates it holds, so a
         busy day never lands in one task.
         """
         known = self.table(exclude_batch=batch_id).select("id")
         fresh = conform_events(records).dropDuplicates(["id"]).join(known, on=["id"], how="left_anti")
+        fresh = fresh.withColumn("flow_metrics", F.coalesce("flow_metrics", empty_metrics()))
         fresh = fresh.withColumn("event_date", utc_date("timestamp"))
         target = os.path.join(self.root, f"batch={batch_id}")
         fresh.write.mode("overwrite").partitionBy("event_date").parquet(target)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowscope.functions.schema import LABEL
+from flowscope.functions.schema import LABEL, NULL_TOKENS
 
 DEFAULT_PATTERNS = ("*.pcap_ISCX.csv", "*.csv")
 # Columns that stay text after reading; every other column is a measurement.
@@ -101,9 +101,8 @@ def read_header_line(spark: SparkSession, path: str) -> list[str]:
 def _typed(df: DataFrame, text_columns: tuple[str, ...]) -> DataFrame:
     from flowscope.operators.quality import parse_measurement
 
-    return df.select(
-        *[F.col(c) if c in text_columns else parse_measurement(F.col(c)).alias(c) for c in df.columns]
-    )
+    text = {c: F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)).alias(c) for c in text_columns}
+    return df.select(*[text[c] if c in text else parse_measurement(F.col(c)).alias(c) for c in df.columns])
 
 
 def read_flow_csv(

@@ -1,351 +1,41 @@
 """Flow features from a stream of decoded frames.
 
-A flow is a run of frames of one flow key (by default one capture file), in capture
-order, whose consecutive gaps stay within an idle gap. Each open flow is a fixed set
-of running totals: frame count, bytes, length mean and spread (merged with Chan's
-parallel formulas), gap count, mean, spread and extremes, the first frame's port,
-protocol and time, the last frame's time and the TCP flag counts. Every micro-batch
-folds the new frames into those totals in capture order:
-
-- a gap above the idle gap closes the open flow, which is emitted at once;
-- an event-time timeout closes a flow when the watermark passes its latest frame plus
-  the idle gap, and emits it then.
-
-State is kept per hash bucket of the flow key, as one column of totals per field with
-one entry per open flow of the bucket, and a bucket's frames are folded with
-vectorised numpy across all its keys. The streaming state operator has a fixed cost
-per group, so grouping by a fixed number of buckets instead of by key bounds that cost
-however many captures arrive. A bucket's state holds at most one entry per key with an
-open flow, never frames, so it does not grow with a flow's length. The bucket count
-must stay the same for the life of a checkpoint.
-
-Emitted totals go through the same projection as the batch flow builder, so a closed
-flow has the same 64 features in both paths. Flows still open when the input pauses
-stay in state until later frames move the watermark past them.
+A flow is a run of frames of one capture, in capture order, whose consecutive gaps stay
+within an idle gap. The stream adds new frames to a frame table exactly once; flows are
+then cut from each capture's own frames. No watermark decides which frames count, so the
+flows are the same however many files or micro-batches bring the frames, and in whatever
+order. A later run that brings more frames of a capture extends its flows.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from flowscope.operators.packets import FILE_SINGLE_PACKET_US, TCP_FLAGS, features_from_totals
-
-FLAG_NAMES = list(TCP_FLAGS)
-
-# Running totals of one open flow; also the emitted columns besides the key.
-TOTALS = [
-    ("first_seq", "long"),
-    ("first_us", "long"),
-    ("first_port", "long"),
-    ("first_protocol", "long"),
-    ("last_seq", "long"),
-    ("last_us", "long"),
-    ("max_us", "long"),
-    ("n", "long"),
-    ("bytes", "double"),
-    ("len_mean", "double"),
-    ("len_m2", "double"),
-    ("len_min", "double"),
-    ("len_max", "double"),
-    ("gap_n", "long"),
-    ("gap_mean", "double"),
-    ("gap_m2", "double"),
-    ("gap_min", "double"),
-    ("gap_max", "double"),
-    *[(f, "double") for f in FLAG_NAMES],
-]
-TOTAL_NAMES = [name for name, _ in TOTALS]
-STATE_SCHEMA = ", ".join(f"{n} {t}" for n, t in TOTALS)
-
-
-# Hash buckets of the flow key that hold the streaming state; fixed per checkpoint.
-STATE_BUCKETS = 1024
-_INTS = {name for name, kind in TOTALS if kind == "long"}
-# Open flows in state: the key and every total, one array element per open flow. Port
-# and protocol are doubles there, NaN where the first frame had none.
-_STATE_FIELDS = ["key", *TOTAL_NAMES]
-OPEN_FLOWS_SCHEMA = "key array<string>, " + ", ".join(
-    f"{n} array<{'bigint' if n in _INTS and n not in ('first_port', 'first_protocol') else 'double'}>" for n in TOTAL_NAMES
-)
-
-
-def _dtype(name: str):
-    if name == "key":
-        return object
-    return np.int64 if name in _INTS and name not in ("first_port", "first_protocol") else np.float64
-
-
-def _no_flows() -> dict:
-    return {name: np.array([], dtype=_dtype(name)) for name in _STATE_FIELDS}
-
 
-def _take(flows: dict, index) -> dict:
-    return {k: v[index] for k, v in flows.items()}
+from flowscope.functions.ranking import running_sums
+from flowscope.operators.packets import distinct_frames, flow_features, packet_gaps
+from flowscope.sources.tables import read_stream
 
+# Frame numbers whose flow breaks are counted in one window, so a long capture is spread over tasks.
+FRAME_SPAN = 1 << 16
 
-def _concat(*parts: dict) -> dict:
-    return {k: np.concatenate([p[k] for p in parts]).astype(_dtype(k)) for k in _STATE_FIELDS}
 
-
-def _segment_moments(values: np.ndarray, valid: np.ndarray, starts: np.ndarray):
-    """Per contiguous segment: count, mean, m2, min and max of the valid values."""
-    ends = np.append(starts[1:], len(values))
-    counts = np.add.reduceat(valid.astype(np.int64), starts)
-    sums = np.add.reduceat(np.where(valid, values, 0.0), starts)
-    means = np.divide(sums, counts, out=np.zeros_like(sums), where=counts > 0)
-    dev = np.where(valid, values - np.repeat(means, ends - starts), 0.0)
-    m2 = np.add.reduceat(dev * dev, starts)
-    mins = np.minimum.reduceat(np.where(valid, values, np.inf), starts)
-    maxs = np.maximum.reduceat(np.where(valid, values, -np.inf), starts)
-    return counts, means, m2, mins, maxs
-
-
-def _merge_moments(n_a, mean_a, m2_a, n_b, mean_b, m2_b):
-    """Count, mean and sum of squared deviations of disjoint parts, element-wise (Chan et al.)."""
-    n = n_a + n_b
-    safe = np.where(n > 0, n, 1)
-    delta = mean_b - mean_a
-    mean = np.where(n > 0, mean_a + delta * n_b / safe, 0.0)
-    m2 = np.where(n > 0, m2_a + m2_b + delta * delta * n_a * n_b / safe, 0.0)
-    return n, mean, m2
-
-
-def _combine(a: dict, b: dict) -> dict:
-    """Totals of flows whose frames ``b`` follow frames ``a``, element-wise."""
-    n, len_mean, len_m2 = _merge_moments(a["n"], a["len_mean"], a["len_m2"], b["n"], b["len_mean"], b["len_m2"])
-    gap_n, gap_mean, gap_m2 = _merge_moments(
-        a["gap_n"], a["gap_mean"], a["gap_m2"], b["gap_n"], b["gap_mean"], b["gap_m2"]
+def idle_gap_flows(frames: DataFrame, idle_gap_seconds: float) -> DataFrame:
+    """Capture file, flow start, frame count and the 64 base features of every flow in ``frames``."""
+    breaks = (F.col("gap_us") > int(round(idle_gap_seconds * 1e6))).cast("long")
+    marked = packet_gaps(distinct_frames(frames)).withColumn("breaks", F.coalesce(breaks, F.lit(0)))
+    counted = running_sums(
+        marked.drop("gap_us"), ["capture_file"], "frame_no", ["breaks"], F.floor(F.col("frame_no") / FRAME_SPAN)
     )
-    out = {k: a[k] for k in ("key", "first_seq", "first_us", "first_port", "first_protocol")}
-    out.update(
-        {
-            "last_seq": b["last_seq"],
-            "last_us": b["last_us"],
-            "max_us": np.maximum(a["max_us"], b["max_us"]),
-            "n": n,
-            "bytes": a["bytes"] + b["bytes"],
-            "len_mean": len_mean,
-            "len_m2": len_m2,
-            "len_min": np.minimum(a["len_min"], b["len_min"]),
-            "len_max": np.maximum(a["len_max"], b["len_max"]),
-            "gap_n": gap_n,
-            "gap_mean": gap_mean,
-            "gap_m2": gap_m2,
-            "gap_min": np.minimum(a["gap_min"], b["gap_min"]),
-            "gap_max": np.maximum(a["gap_max"], b["gap_max"]),
-            **{name: a[name] + b[name] for name in FLAG_NAMES},
-        }
+    number = F.col("breaks") + F.col("breaks_before")
+    keyed = counted.withColumn("flow", F.concat_ws("#", "capture_file", number.cast("string")))
+    spans = keyed.groupBy("flow", "capture_file").agg(
+        F.min(F.struct("frame_no", "ts")).getField("ts").alias("flow_start"), F.count("*").alias("frames")
     )
-    return out
-
-
-def _values(pdf: pd.DataFrame, name: str, order: np.ndarray) -> np.ndarray:
-    return pdf[name].to_numpy(dtype=np.float64, na_value=np.nan)[order]
-
-
-def fold_frames(pdf: pd.DataFrame, key: str, seq: str, idle_us: int, open_flows: dict) -> tuple[dict, dict]:
-    """Fold a batch of frames of several keys into their open flows.
-
-    ``pdf`` holds ``key``, ``seq``, ``_us`` (frame time in UTC microseconds), ``length``,
-    ``protocol``, ``dst_port`` and ``tcp_flags``; ``open_flows`` holds at most one open
-    flow per key. Returns (closed flows, open flows), each a dict of aligned arrays.
-    """
-    keys_raw = pdf[key].to_numpy(dtype=object)
-    codes, _ = pd.factorize(keys_raw)
-    seqs_raw = pdf[seq].to_numpy(dtype=np.int64)
-    order = np.lexsort((seqs_raw, codes))
-    keys = keys_raw[order]
-    seqs = seqs_raw[order]
-    us = pdf["_us"].to_numpy(dtype=np.int64)[order]
-    length = _values(pdf, "length", order)
-    rows = len(us)
-
-    key_start = np.ones(rows, dtype=bool)
-    key_start[1:] = codes[order][1:] != codes[order][:-1]
-    first_rows = np.flatnonzero(key_start)
-    where_open = {k: i for i, k in enumerate(open_flows["key"])}
-    open_of_key = np.array([where_open.get(k, -1) for k in keys[first_rows]], dtype=np.int64)
-    has_open = open_of_key >= 0
-
-    prev = np.empty(rows, dtype=np.float64)
-    prev[1:] = us[:-1]
-    # A key's first frame follows its open flow's last frame, if it has one.
-    open_last = open_flows["last_us"][np.maximum(open_of_key, 0)] if len(open_flows["key"]) else 0
-    prev[first_rows] = np.where(has_open, open_last, np.nan)
-    gap = us - prev
-    breaks = gap > idle_us
-    starts = np.flatnonzero(key_start | breaks)
-    # A flow's first frame carries no gap of that flow, unless it continues an open flow.
-    gap_valid = ~np.isnan(gap)
-    gap_valid[starts] = False
-    continues = has_open & ~breaks[first_rows]
-    gap_valid[first_rows[continues]] = True
-
-    ends = np.append(starts[1:], rows) - 1
-    n, len_mean, len_m2, len_min, len_max = _segment_moments(length, np.ones(rows, dtype=bool), starts)
-    gap_n, gap_mean, gap_m2, gap_min, gap_max = _segment_moments(np.nan_to_num(gap), gap_valid, starts)
-    flags = np.nan_to_num(_values(pdf, "tcp_flags", order)).astype(np.int64)
-    segs = {
-        "key": keys[starts],
-        "first_seq": seqs[starts],
-        "first_us": us[starts],
-        "first_port": _values(pdf, "dst_port", order)[starts],
-        "first_protocol": _values(pdf, "protocol", order)[starts],
-        "last_seq": seqs[ends],
-        "last_us": us[ends],
-        "max_us": np.maximum.reduceat(us, starts),
-        "n": n,
-        "bytes": np.add.reduceat(length, starts),
-        "len_mean": len_mean,
-        "len_m2": len_m2,
-        "len_min": len_min,
-        "len_max": len_max,
-        "gap_n": gap_n,
-        "gap_mean": gap_mean,
-        "gap_m2": gap_m2,
-        "gap_min": gap_min,
-        "gap_max": gap_max,
-        **{name: np.add.reduceat(((flags & bit) != 0).astype(np.float64), starts) for name, bit in TCP_FLAGS.items()},
-    }
-    seg_first = key_start[starts]
-    seg_last = np.append(seg_first[1:], True)
-    # Segments that continue an open flow take over its earlier totals.
-    seg_open = np.full(len(starts), -1, dtype=np.int64)
-    seg_open[np.flatnonzero(seg_first)] = np.where(continues, open_of_key, -1)
-    joined = np.flatnonzero(seg_open >= 0)
-    if len(joined):
-        merged = _combine(_take(open_flows, seg_open[joined]), _take(segs, joined))
-        for k in _STATE_FIELDS:
-            segs[k][joined] = merged[k]
-    # Open flows of keys in this batch end when their key's first frame comes after a gap.
-    ended = open_of_key[has_open & ~continues]
-    untouched = np.ones(len(open_flows["key"]), dtype=bool)
-    untouched[open_of_key[has_open]] = False
-    closed = _concat(_take(open_flows, ended), _take(segs, ~seg_last))
-    still_open = _concat(_take(open_flows, untouched), _take(segs, seg_last))
-    return closed, still_open
-
-
-def expire(flows: dict, watermark_ms: int, idle_ms: int) -> tuple[dict, dict]:
-    """Split open flows into (idle past the watermark, still open)."""
-    expires = flows["max_us"] // 1000 + idle_ms
-    done = expires < watermark_ms
-    return _take(flows, done), _take(flows, ~done)
-
-
-def _state_row(flows: dict) -> tuple:
-    return tuple(flows[k].tolist() for k in _STATE_FIELDS)
-
-
-def _from_state(row) -> dict:
-    return {k: np.array(list(v), dtype=_dtype(k)) for k, v in zip(_STATE_FIELDS, row)}
-
-
-def _rows(flows: dict, key: str) -> pd.DataFrame:
-    """Closed flows as output rows: the key, then the totals."""
-    out = {key: flows["key"], **{k: flows[k] for k in TOTAL_NAMES}}
-    for name in ("first_port", "first_protocol"):
-        v = flows[name].astype(np.float64)
-        out[name] = pd.array(np.where(np.isnan(v), 0, v).astype(np.int64), dtype="Int64")
-        out[name][np.isnan(v)] = pd.NA
-    return pd.DataFrame(out)
-
-
-def flow_totals(
-    frames: DataFrame,
-    idle_gap_seconds: float,
-    key: str = "capture_file",
-    seq: str = "frame_no",
-    ts: str = "ts",
-    watermark_delay: str = "10 minutes",
-    buckets: int = STATE_BUCKETS,
-) -> DataFrame:
-    """Running totals of every closed flow of a frame stream, one row per flow (append mode).
-
-    Columns: ``key`` then the totals (``TOTALS``).
-    """
-    idle_us = int(round(idle_gap_seconds * 1e6))
-    idle_ms = max(1, idle_us // 1000)
-
-    def step(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        open_flows = _from_state(state.get) if state.exists else _no_flows()
-        closed = _no_flows()
-        if not state.hasTimedOut:
-            frames_pdf = pd.concat(list(batches), ignore_index=True)
-            if len(frames_pdf):
-                closed, open_flows = fold_frames(frames_pdf, key, seq, idle_us, open_flows)
-        watermark = state.getCurrentWatermarkMs()
-        if watermark > 0:
-            # Flows idle for longer than the gap by the stream's own clock are closed.
-            idle, open_flows = expire(open_flows, watermark, idle_ms)
-            closed = _concat(closed, idle)
-        if len(open_flows["key"]):
-            state.update(_state_row(open_flows))
-            next_expiry = int(open_flows["max_us"].min() // 1000 + idle_ms)
-            state.setTimeoutTimestamp(max(next_expiry, watermark + 1))
-        elif state.exists:
-            state.remove()
-        if len(closed["key"]):
-            yield _rows(closed, key)
-
-    out_schema = f"{key} string, " + STATE_SCHEMA
-    inputs = frames.withWatermark(ts, watermark_delay).select(
-        F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias("_bucket"),
-        key,
-        seq,
-        ts,
-        F.unix_micros(F.col(ts).cast("timestamp")).alias("_us"),
-        "length",
-        "protocol",
-        "dst_port",
-        "tcp_flags",
-    )
-    return inputs.groupBy("_bucket").applyInPandasWithState(
-        step,
-        outputStructType=out_schema,
-        stateStructType=OPEN_FLOWS_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-
-
-def flow_rows_from_totals(totals: DataFrame, key: str = "capture_file", single_packet_us: float = FILE_SINGLE_PACKET_US) -> DataFrame:
-    """Flow key, flow start time, frame count, then the 64 base features of each closed flow."""
-    n = F.col("n")
-    gap_n = F.col("gap_n")
-    shaped = totals.select(
-        key,
-        F.timestamp_micros(F.col("first_us")).alias("flow_start"),
-        F.col("n").alias("frames"),
-        n.cast("double").alias("_n"),
-        F.col("bytes").alias("_bytes"),
-        F.col("len_max").alias("_len_max"),
-        F.col("len_min").alias("_len_min"),
-        F.col("len_mean").alias("_len_mean"),
-        F.sqrt(F.col("len_m2") / n).alias("_len_std"),
-        (F.col("len_m2") / n).alias("_len_var"),
-        F.col("first_us").alias("_first_us"),
-        F.col("last_us").alias("_last_us"),
-        F.col("first_port").alias("_first_port"),
-        F.col("first_protocol").alias("_first_protocol"),
-        F.when(gap_n > 0, F.col("gap_mean")).alias("_gap_mean"),
-        F.when(gap_n > 0, F.sqrt(F.col("gap_m2") / gap_n)).alias("_gap_std"),
-        F.when(gap_n > 0, F.col("gap_max")).alias("_gap_max"),
-        F.when(gap_n > 0, F.col("gap_min")).alias("_gap_min"),
-        *[F.col(name).alias(f"_{name}") for name in FLAG_NAMES],
-    )
-    return features_from_totals(shaped, [key, "flow_start", "frames"], single_packet_us)
-
-
-# Frame files read per micro-batch: bounds the frames one state group folds at a time.
-FILES_PER_TRIGGER = 64
+    features = flow_features(keyed.drop("breaks", "breaks_before", "capture_file"), key="flow")
+    return spans.join(features, "flow").drop("flow")
 
 
 def run_flow_features(
@@ -353,25 +43,16 @@ def run_flow_features(
     frames_path: str,
     state_root: str,
     idle_gap_seconds: float,
-    watermark_delay: str = "10 minutes",
-    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream every available frame file through the flow builder; return the closed flows.
+    """Stream every available frame file into the frame table; return the flows of all frames so far.
 
-    Closed flows are appended as parquet under ``state_root``; the checkpoint there makes
-    a rerun resume with the same open flows and never emit a flow twice. Each micro-batch
-    reads at most ``max_files_per_trigger`` files, so a bucket folds a bounded batch of
-    frames however large the backlog. As in any watermarked stream, a frame that arrives
-    more than ``watermark_delay`` behind the newest frame already seen is late and is
-    not folded.
+    The table and the checkpoint are under ``state_root``; a rerun reads only new files.
     """
-    from flowscope.sources.tables import read_stream
-
     stream = read_stream(spark, frames_path, max_files_per_trigger)
-    flows = flow_rows_from_totals(flow_totals(stream, idle_gap_seconds, watermark_delay=watermark_delay))
-    out = os.path.join(state_root, "flows")
+    out = os.path.join(state_root, "frames")
     query = (
-        flows.writeStream.outputMode("append")
+        stream.writeStream.outputMode("append")
         .format("parquet")
         .option("path", out)
         .option("checkpointLocation", os.path.join(state_root, "checkpoint"))
@@ -379,4 +60,4 @@ def run_flow_features(
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(flows.schema).parquet(out)
+    return idle_gap_flows(spark.read.schema(stream.schema).parquet(out), idle_gap_seconds)

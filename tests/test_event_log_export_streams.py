@@ -38,7 +38,9 @@ def test_append_skips_known_ids_and_reruns_add_nothing(spark, scratch):
     log.append(batch, "b2")
     table = log.table()
     assert table.count() == 4
-    assert table.where(F.col("flow_metrics").isNull()).count() == 0
+    held = {r.id: r for r in table.collect()}
+    assert all(held[r.id] == r for r in made_up_events(spark, [1, 2]).select(*table.columns).collect())
+    assert held[1].flow_metrics is None
     assert table.where("id = 3").collect()[0].flow_metrics == {}
 
 

@@ -58,3 +58,11 @@ def test_exact_percentiles_match_linear_interpolation(spark):
         assert got[g].n == len(vals)
         for name, p in (("p25", 25), ("p50", 50), ("p99", 99)):
             assert got[g][name] == pytest.approx(float(np.percentile(vals, p)), rel=1e-12, abs=1e-9)
+
+
+def test_log_buckets_follow_order_and_spread_small_values(spark):
+    values = [-1e308, -3.5, -1.0, -1e-9, -5e-324, 0.0, 5e-324, 1e-300, 1e-9, 1e-4, 0.1, 0.5, 0.999, 1.0, 2.0, 1e308]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", log_bucket("v").alias("b")).sort("v").collect()
+    buckets = [r.b for r in rows]
+    assert buckets == sorted(buckets)
+    assert len(set(buckets)) == len(values)

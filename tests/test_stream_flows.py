@@ -1,110 +1,64 @@
-"""Streaming flows against the batch flow builder over the same frames.
-
-The batch side numbers each capture's flows by idle gaps with a window and builds
-each flow's features with the batch path; the stream must emit exactly the flows it
-has closed, with the same features.
-"""
+"""Streamed flows against a plain walk over each capture's frames."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
+from collections import defaultdict
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from flowscope.functions.schema import BASE_FEATURES
-from flowscope.operators import packets as pk
 from flowscope.streaming.flows import run_flow_features
 
 IDLE = 120.0
 
 
-def batch_flows(frames):
-    """Every flow of every capture, numbered by idle gaps, with its batch features."""
-    gaps = pk.packet_gaps(frames)
-    w = Window.partitionBy("capture_file").orderBy("frame_no").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = gaps.withColumn("flow_no", F.sum(F.when(F.col("gap_us") > IDLE * 1e6, 1).otherwise(0)).over(w))
-    keyed = numbered.withColumn("flow_key", F.concat_ws("#", "capture_file", F.col("flow_no").cast("string")))
-    feats = pk.flow_features(keyed.drop("gap_us"), key="flow_key")
-    spans = keyed.groupBy("flow_key", "capture_file", "flow_no").agg(
-        F.min(F.struct("frame_no", "ts")).getField("ts").alias("flow_start"),
-        F.max(F.unix_micros("ts")).alias("max_us"),
-        F.count(F.lit(1)).alias("frames"),
-    )
-    last = numbered.groupBy("capture_file").agg(F.max("flow_no").alias("last_no"))
-    return feats.join(spans, "flow_key").join(last, "capture_file")
-
-
-def compare(got_rows, want_rows):
-    got = {(r.capture_file, r.flow_start): r for r in got_rows}
-    want = {(r.capture_file, r.flow_start): r for r in want_rows}
-    assert set(got) == set(want)
-    for k, w in want.items():
-        g = got[k]
-        assert g.frames == w.frames
-        for c in BASE_FEATURES:
-            a, b = g[c], w[c]
-            assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6), (k, c, a, b)
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_one_batch_emits_gap_closed_and_timed_out_flows(spark, data_root, folder):
-    path = os.path.join(data_root, folder, "packets.parquet")
-    frames = spark.read.parquet(path)
-    delay_ms = 10 * 60 * 1000
-    got = run_flow_features(spark, path, tempfile.mkdtemp(prefix="flows-"), IDLE, "10 minutes").collect()
-    expected = batch_flows(frames)
-    watermark = frames.agg(F.max(F.unix_millis("ts"))).first()[0] - delay_ms
-    expires = F.floor(F.col("max_us") / 1000) + F.lit(int(IDLE * 1000))
-    closed = (F.col("flow_no") < F.col("last_no")) | (expires < F.lit(watermark))
-    assert expected.where(F.abs(expires - F.lit(watermark)) <= 1).count() == 0
-    compare(got, expected.where(closed).collect())
+def walked_flows(frames):
+    """(capture, start) -> (frames, bytes) of every flow, frame by frame."""
+    captures = defaultdict(dict)
+    for r in frames.select("capture_file", "frame_no", "ts", "length").collect():
+        captures[r.capture_file][r.frame_no] = (r.ts, r.length)
+    flows = {}
+    for capture, held in captures.items():
+        last = start = None
+        for number in sorted(held):
+            ts, length = held[number]
+            if last is None or (ts - last).total_seconds() > IDLE:
+                start = ts
+            count, size = flows.get((capture, start), (0, 0))
+            flows[capture, start] = (count + 1, size + length)
+            last = ts
+    return flows
 
 
-def _halves_folder(spark, frames):
-    """Two frame files: each capture's first half of frames, then the rest."""
-    halves = frames.withColumn(
-        "_half",
-        F.when(F.percent_rank().over(Window.partitionBy("capture_file").orderBy("frame_no")) < 0.5, 0).otherwise(1),
-    )
-    src = tempfile.mkdtemp(prefix="frames-")
-    files = []
-    for half in (0, 1):
-        part = halves.where(F.col("_half") == half).drop("_half").coalesce(1)
-        part.write.parquet(os.path.join(src, f"part{half}"))
-        (name,) = [f for f in os.listdir(os.path.join(src, f"part{half}")) if f.endswith(".parquet")]
-        files.append(os.path.join(src, f"part{half}", name))
-    return files
+def streamed(spark, folder, state, **options):
+    rows = run_flow_features(spark, folder, state, IDLE, **options).collect()
+    assert len(rows) == len({(r.capture_file, r.flow_start) for r in rows})
+    return {(r.capture_file, r.flow_start): r for r in rows}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_flows_continue_across_micro_batches(spark, data_root, folder):
-    """Each capture's first frames arrive in one batch and the rest in the next."""
+def test_flows_do_not_depend_on_files_or_batches(spark, data_root, folder):
     frames = spark.read.parquet(os.path.join(data_root, folder, "packets.parquet"))
-    folder_in = tempfile.mkdtemp(prefix="frames-in-")
-    for i, path in enumerate(_halves_folder(spark, frames)):
-        os.link(path, os.path.join(folder_in, f"frames-{i}.parquet"))
-    got = run_flow_features(
-        spark, folder_in, tempfile.mkdtemp(prefix="flows-"), IDLE, "3650 days", max_files_per_trigger=1
-    ).collect()
-    expected = batch_flows(frames).where(F.col("flow_no") < F.col("last_no"))
-    compare(got, expected.collect())
-
-
-def test_restart_resumes_open_flows_and_emits_each_flow_once(spark, data_root):
-    """Stop after the first half of the frames, restart on the same checkpoint with the rest."""
+    want = walked_flows(frames)
+    results = []
+    for files in (1, 4, 20):
+        source = tempfile.mkdtemp(prefix="frames-")
+        frames.repartition(files, F.rand(3)).write.mode("append").parquet(source)
+        results.append(streamed(spark, source, tempfile.mkdtemp(prefix="flows-"), max_files_per_trigger=5))
+        assert {k: (r.frames, r.Total_Length_of_Fwd_Packets) for k, r in results[-1].items()} == want
+    distinct = frames.select("capture_file", "frame_no").distinct().count()
+    assert sum(r.frames for r in results[0].values()) == distinct
+    assert {k: r.Flow_Duration for k, r in results[0].items()} == {k: r.Flow_Duration for k, r in results[2].items()}
+
+
+def test_a_later_run_reads_new_files_and_extends_flows(spark, data_root):
     frames = spark.read.parquet(os.path.join(data_root, "sf0.001", "packets.parquet"))
-    first, second = _halves_folder(spark, frames)
-    folder_in = tempfile.mkdtemp(prefix="frames-in-")
-    state = tempfile.mkdtemp(prefix="flows-")
-    os.link(first, os.path.join(folder_in, "frames-0.parquet"))
-    early = run_flow_features(spark, folder_in, state, IDLE, "3650 days").count()
-    os.link(second, os.path.join(folder_in, "frames-1.parquet"))
-    got = run_flow_features(spark, folder_in, state, IDLE, "3650 days").collect()
-    expected = batch_flows(frames).where(F.col("flow_no") < F.col("last_no")).collect()
-    assert 0 < early < len(expected)
-    assert len(got) == len({(r.capture_file, r.flow_start) for r in got})
-    compare(got, expected)
+    source, state = tempfile.mkdtemp(prefix="frames-"), tempfile.mkdtemp(prefix="flows-")
+    frames.where("frame_no % 2 = 0").write.mode("append").parquet(source)
+    early = streamed(spark, source, state)
+    frames.where("frame_no % 2 = 1").write.mode("append").parquet(source)
+    late = streamed(spark, source, state)
+    assert sum(r.frames for r in early.values()) < sum(r.frames for r in late.values())
+    assert {k: r.frames for k, r in late.items()} == {k: n for k, (n, _) in walked_flows(frames).items()}

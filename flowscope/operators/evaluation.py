@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flowscope.functions.columns import attack_flag, count_where, ratio, round4
 from flowscope.functions.joins import join_small
-from flowscope.functions.ranking import exact_percentiles, log_bucket, running_sums, unit_bucket
+from flowscope.functions.ranking import cumulative_sums, exact_percentiles, log_bucket, running_sums, unit_bucket
 from flowscope.functions.schema import LABEL, TARGET
 
 SCORE = "score"
@@ -76,6 +76,13 @@ def apply_threshold(df: DataFrame, score_col: str = SCORE, threshold_col: str =
     return df.withColumn(PREDICTED, (F.col(score_col) >= F.col(threshold_col)).cast("int"))
 
 
+def rows_where(cond: Column, count_col: str | None) -> Column:
+    """Number of rows meeting ``cond``; with ``count_col``, each row stands for that many."""
+    if count_col is None:
+        return count_where(cond)
+    return F.coalesce(F.sum(F.when(cond, F.col(count_col))), F.lit(0)).cast("long")
+
+
 def _metric_columns(tn: Column, fp: Column, fn: Column, tp: Column) -> list[Column]:
     precision = ratio(tp, tp + fp)
     recall = ratio(tp, tp + fn)
@@ -98,24 +105,28 @@ def confusion_metrics(
     by: list[str],
     predicted_col: str = PREDICTED,
     target_col: str = TARGET,
+    count_col: str | None = None,
 ) -> DataFrame:
     """Confusion counts and the derived rates per group; zero denominators give 0."""
     y = F.col(target_col)
     p = F.col(predicted_col)
     counts = df.groupBy(*by).agg(
-        count_where((y == 0) & (p == 0)).alias("tn"),
-        count_where((y == 0) & (p == 1)).alias("fp"),
-        count_where((y == 1) & (p == 0)).alias("fn"),
-        count_where((y == 1) & (p == 1)).alias("tp"),
+        rows_where((y == 0) & (p == 0), count_col).alias("tn"),
+        rows_where((y == 0) & (p == 1), count_col).alias("fp"),
+        rows_where((y == 1) & (p == 0), count_col).alias("fn"),
+        rows_where((y == 1) & (p == 1), count_col).alias("tp"),
     )
     return counts.select(*by, *_metric_columns(F.col("tn"), F.col("fp"), F.col("fn"), F.col("tp")))
 
 
-def score_counts(df: DataFrame, by: list[str], score_col: str = SCORE, target_col: str = TARGET) -> DataFrame:
+def score_counts(
+    df: DataFrame, by: list[str], score_col: str = SCORE, target_col: str = TARGET, count_col: str | None = None
+) -> DataFrame:
     """Positives and negatives per distinct score of each group (the input of the curves)."""
+    y = F.col(target_col)
     return df.groupBy(*by, score_col).agg(
-        F.sum(F.col(target_col)).cast("long").alias("pos"),
-        F.sum(F.lit(1) - F.col(target_col)).cast("long").alias("neg"),
+        rows_where(y == 1, count_col).alias("pos"),
+        rows_where(y == 0, count_col).alias("neg"),
     )
 
 
@@ -166,6 +177,30 @@ def average_precision(
     return per_group.select(*by, ap.alias("average_precision"))
 
 
+def ranking_quality(df: DataFrame, by: list[str], count_col: str | None = None) -> DataFrame:
+    """ROC-AUC and average precision per group from one ordering of the scores.
+
+    Both are 0 when a group lacks either class. Columns: ``by``, roc_auc, average_precision.
+    """
+    counts = score_counts(df, by, count_col=count_col)
+    ranked = cumulative_sums(counts, by, SCORE, ["pos", "neg"], _score_bucket(SCORE))
+    pos, neg = F.col("pos").cast("double"), F.col("neg").cast("double")
+    # Rows scored at this value or higher: what a cut-off here calls attacks.
+    tp = F.col("pos_total") - F.col("pos_through") + F.col("pos")
+    fp = F.col("neg_total") - F.col("neg_through") + F.col("neg")
+    sums = ranked.groupBy(*by).agg(
+        F.first("pos_total").cast("double").alias("_p"),
+        F.first("neg_total").cast("double").alias("_n"),
+        F.sum(pos * (F.col("neg_through") - neg / F.lit(2.0))).alias("_wins"),
+        F.sum(pos * tp / (tp + fp)).alias("_ap"),
+    )
+    return sums.select(
+        *by,
+        ratio(F.col("_wins"), F.col("_p") * F.col("_n")).alias("roc_auc"),
+        F.when(F.col("_n") > 0, ratio("_ap", "_p")).otherwise(F.lit(0.0)).alias("average_precision"),
+    )
+
+
 def _grid_index(score: Column) -> Column:
     """The largest k with CUTOFFS[k] <= score, or -1 below the grid; exact at the cut-offs."""
     cut = F.array(*[F.lit(c) for c in CUTOFFS])
@@ -187,6 +222,7 @@ def threshold_sweep(
     min_precision: float | None = None,
     score_col: str = SCORE,
     target_col: str = TARGET,
+    count_col: str | None = None,
 ) -> DataFrame:
     """The objective at each of the 100 cut-offs, per group.
 
@@ -202,8 +238,8 @@ def threshold_sweep(
         df.withColumn("_j", _grid_index(F.col(score_col).cast("double")))
         .groupBy(*by, "_j")
         .agg(
-            F.sum(F.col(target_col)).cast("long").alias("_pos"),
-            F.sum(F.lit(1) - F.col(target_col)).cast("long").alias("_neg"),
+            rows_where(F.col(target_col) == 1, count_col).alias("_pos"),
+            rows_where(F.col(target_col) == 0, count_col).alias("_neg"),
         )
     )
     # Each cell counts as predicted-attack at every cut-off k <= j.
@@ -268,20 +304,25 @@ def best_threshold(sweep: DataFrame, by: list[str]) -> DataFrame:
 
 
 def slice_metrics(
-    df: DataFrame, by: list[str], slice_col: str = LABEL, predicted_col: str = PREDICTED, target_col: str = TARGET
+    df: DataFrame,
+    by: list[str],
+    slice_col: str = LABEL,
+    predicted_col: str = PREDICTED,
+    target_col: str = TARGET,
+    count_col: str | None = None,
 ) -> DataFrame:
     """Per group and label: counts and recall, precision, F1, accuracy inside the slice."""
     y = F.col(target_col)
     p = F.col(predicted_col)
     agg = df.groupBy(*by, slice_col).agg(
-        F.count(F.lit(1)).alias("sample_count"),
-        count_where(y == 1).alias("true_attacks"),
-        count_where(y == 0).alias("true_benign"),
-        count_where(p == 1).alias("predicted_attacks"),
-        count_where((y == 1) & (p == 1)).alias("_tp"),
-        count_where((y == 0) & (p == 1)).alias("_fp"),
-        count_where((y == 1) & (p == 0)).alias("_fn"),
-        count_where((y == 0) & (p == 0)).alias("_tn"),
+        rows_where(F.lit(True), count_col).alias("sample_count"),
+        rows_where(y == 1, count_col).alias("true_attacks"),
+        rows_where(y == 0, count_col).alias("true_benign"),
+        rows_where(p == 1, count_col).alias("predicted_attacks"),
+        rows_where((y == 1) & (p == 1), count_col).alias("_tp"),
+        rows_where((y == 0) & (p == 1), count_col).alias("_fp"),
+        rows_where((y == 1) & (p == 0), count_col).alias("_fn"),
+        rows_where((y == 0) & (p == 0), count_col).alias("_tn"),
     )
     precision = ratio(F.col("_tp"), F.col("_tp") + F.col("_fp"))
     recall = ratio(F.col("_tp"), F.col("_tp") + F.col("_fn"))

@@ -20,6 +20,7 @@ from flowscope.operators.training import model_features, positive_score
 from flowscope.session import scratch_path
 from flowscope.sources import captures as cap
 from flowscope.sources.event_log import EventLog
+from flowscope.sources.registry import read_registry
 from flowscope.sources.tables import read_table
 
 
@@ -56,13 +57,16 @@ def score_flows(
     model_path: str,
     version: int | None = None,
     requests: DataFrame | None = None,
+    registry_root: str | None = None,
 ) -> DataFrame:
     """Score every direct scoring request (a sparse feature map) with the champion model.
 
+    The champion is looked up in the registry written under ``registry_root``, if given.
+
     Columns: request_id, prediction, probability, model_version.
     """
     model = PipelineModel.load(model_path)
-    ver, threshold, _ = registry_entry(read_table(spark, data_dir, "model_versions"), version)
+    ver, threshold, _ = registry_entry(read_registry(spark, data_dir, registry_root), version)
     reqs = requests if requests is not None else read_table(spark, data_dir, "predict_requests")
     aligned = align_features(reqs, features=model_features(model), map_col="features", keep=["request_id"])
     return score_aligned(aligned, model, ver, threshold, ["request_id"]).drop("_raw_probability")
@@ -96,6 +100,7 @@ def detect_from_captures(
     version: int | None = None,
     log_root: str | None = None,
     batch_id: str = "captures",
+    registry_root: str | None = None,
 ) -> DataFrame:
     """Capture files to flow features, aligned model rows, champion scores, verdicts and
     security events appended once to the event log (seeded with ``security_events``).
@@ -103,7 +108,7 @@ def detect_from_captures(
     Returns the event records of this run's flows.
     """
     model = PipelineModel.load(model_path)
-    ver, threshold, _ = registry_entry(read_table(spark, data_dir, "model_versions"), version)
+    ver, threshold, _ = registry_entry(read_registry(spark, data_dir, registry_root), version)
     decoded = cap.decode_captures(read_table(spark, data_dir, "capture_files"))
     frames = cap.frames_of(decoded)
     flows = pk.flow_features(frames, key="path")

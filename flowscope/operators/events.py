@@ -3,10 +3,10 @@ figures, per-type counts, the feed with per-event details, and metric flattening
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowscope.functions.columns import count_where
+from flowscope.functions.columns import count_where, utc_date
 from flowscope.functions.joins import collect_small
 
 DEFAULT_RECENT = 200
@@ -66,6 +66,66 @@ def event_type_breakdown(events: DataFrame) -> DataFrame:
     return counts.orderBy(F.col("events").desc(), F.col("event_type").asc())
 
 
+def attack_campaigns(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Each client's attacks, joined into one campaign while at most ``gap_seconds`` lie between them.
+
+    Events are first counted per client and time slot of that length: attacks in one slot always
+    belong together. So the ordered step sees one row per slot, however many events a client sends.
+    A null client address is a client of its own; only ``is_attack`` = 1 counts.
+    Columns: client_ip, started_at, ended_at, attacks, blocked, event_types, max_threat.
+    """
+    if gap_seconds <= 0:
+        raise ValueError("gap_seconds must be positive")
+    gap = gap_seconds * 1_000_000
+    micros = F.unix_micros("timestamp")
+    slots = (
+        events.where(F.col("is_attack") == 1)
+        .groupBy("client_ip", F.floor(micros / F.lit(gap)).alias("_slot"))
+        .agg(
+            F.min("timestamp").alias("started_at"),
+            F.max("timestamp").alias("ended_at"),
+            F.count(F.lit(1)).alias("attacks"),
+            count_where(F.col("status_code") == 403).alias("blocked"),
+            F.collect_set("event_type").alias("_types"),
+            F.max("threat_probability").alias("max_threat"),
+        )
+    )
+    by_client = Window.partitionBy("client_ip").orderBy("_slot")
+    pause = F.unix_micros("started_at") - F.lag(F.unix_micros("ended_at")).over(by_client)
+    starts = slots.withColumn("_starts", F.when(pause <= gap, 0).otherwise(1))
+    numbered = starts.withColumn("_campaign", F.sum("_starts").over(by_client))
+    return (
+        numbered.groupBy("client_ip", "_campaign")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("attacks").alias("attacks"),
+            F.sum("blocked").alias("blocked"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("_types")))).alias("event_types"),
+            F.max("max_threat").alias("max_threat"),
+        )
+        .drop("_campaign")
+    )
+
+
+def audit_exports(events: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per UTC day of the events: attacks, attacks not exported, events exported, and exported again.
+
+    An id under several batches was exported again; a repeated ledger row counts once. Ledger
+    ids without an event form one more row, whose ``event_date`` is null.
+    """
+    exports = ledger.groupBy("id").agg((F.min("batch_id") != F.max("batch_id")).alias("_again"))
+    days = events.select("id", utc_date("timestamp").alias("event_date"), (F.col("is_attack") == 1).alias("_attack"))
+    both = days.join(exports.withColumn("_exported", F.lit(True)), on=["id"], how="full")
+    waiting = F.col("_attack") & F.col("_exported").isNull()
+    return both.groupBy("event_date").agg(
+        count_where(F.col("_attack")).alias("attacks"),
+        count_where(waiting).alias("pending_attacks"),
+        count_where(F.col("_exported")).alias("exported"),
+        count_where(F.col("_again")).alias("exported_again"),
+    )
+
+
 FEED_COLUMNS = ["id", "timestamp", "client_ip", "event_type", "status_code", "threat_probability", "is_attack", "exported"]
 
 

@@ -104,3 +104,13 @@ def export_attack_events(
     ledger = read_ledger(spark, ledger_path, seed)
     result = run_export(spark, ev, ledger, root, ledger_path, batch_id=batch_id, attacks_only=attacks_only, export_all=export_all)
     return result.rows
+
+
+def attack_campaigns(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Attack events grouped into campaigns: who attacked, when and how."""
+    return events.attack_campaigns(read_table(spark, data_dir, "security_events"), gap_seconds)
+
+
+def audit_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log against the export ledger: waiting attacks, repeated and orphaned exports, per day."""
+    return events.audit_exports(*_events_and_ledger(spark, data_dir))

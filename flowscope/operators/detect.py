@@ -102,17 +102,14 @@ def scored_request_events(scored: DataFrame, probability_col: str = "probability
     """Direct scoring requests as security event records: REST_API_ATTACK or REST_API_BENIGN, status 200.
 
     ``scored`` holds request_id, received_at, client_ip, user_agent, the request's
-    feature map ``features`` and the model's probability and class.
+    feature map ``features`` and the model's unrounded probability and class. The three logged
+    metrics keep the values as sent, null where a request lacks one.
     """
     attack = F.col(prediction_col).cast("int")
     feats = F.col("features")
+    names = ["Destination_Port", "Flow_Duration", "Total_Fwd_Packets"]
     metrics = F.map_from_arrays(
-        F.array(F.lit("Destination_Port"), F.lit("Flow_Duration"), F.lit("Total_Fwd_Packets")),
-        F.array(
-            F.coalesce(F.try_element_at(feats, F.lit("Destination_Port")), F.lit(0.0)),
-            F.coalesce(F.try_element_at(feats, F.lit("Flow_Duration")), F.lit(0.0)),
-            F.coalesce(F.try_element_at(feats, F.lit("Total_Fwd_Packets")), F.lit(0.0)),
-        ),
+        F.array(*[F.lit(c) for c in names]), F.array(*[F.try_element_at(feats, F.lit(c)) for c in names])
     )
     return scored.select(
         F.col("request_id").alias("id"),

@@ -12,8 +12,9 @@ from __future__ import annotations
 import math
 import random
 import time
+import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -216,6 +217,21 @@ def fit_classifier(
     return FitResult(metrics, model, row)
 
 
+def scored_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Label, target and class-1 score of every row."""
+    preds = model.transform(rows)
+    return preds.select(LABEL, TARGET, positive_score(preds).alias("score"))
+
+
+def tuned_threshold(trainer: Trainer, scored: DataFrame, objective: str = "youden_j") -> float:
+    """The lowest cut-off with the best objective on scored validation rows; 0.5 for class-only models."""
+    if not trainer.has_probability:
+        return ev.DEFAULT_THRESHOLD
+    sweep = ev.threshold_sweep(scored.withColumn("_g", F.lit(0)), ["_g"], objective=objective)
+    rows = ev.best_threshold(sweep, ["_g"]).collect()
+    return rows[0].threshold if rows else ev.DEFAULT_THRESHOLD
+
+
 TOURNAMENT_SCHEMA = (
     "model string, status string, rank int, recall double, f1 double, precision double, roc_auc double, shortlisted boolean"
 )
@@ -227,9 +243,12 @@ def model_tournament(
     candidates: list[Trainer] | None = None,
     primary: str = "recall",
     k: int = 3,
+    fitted: dict[str, PipelineModel] | None = None,
 ) -> DataFrame:
     """Fit every candidate on one cached split and rank them on validation.
 
+    ``fitted``, if given, receives the models by name.
+
     Ranking: the primary metric descending, then f1, precision and roc_auc (missing
     counts 0); full ties keep candidate order. A failed fit is recorded as FAILED; if
     every candidate fails the job fails.
@@ -239,8 +258,10 @@ def model_tournament(
     results = []
     for i, t in enumerate(cands):
         try:
-            r = fit_classifier(cached, features, t).values
-            results.append((i, t.name, "OK", r))
+            fit = fit_classifier(cached, features, t)
+            results.append((i, t.name, "OK", fit.values))
+            if fitted is not None:
+                fitted[t.name] = fit.model
         except Exception as exc:  # a failed fit is recorded and the others go on
             results.append((i, t.name, "FAILED", {"error": str(exc)}))
     if all(s == "FAILED" for _, _, s, _ in results):
@@ -295,6 +316,72 @@ class SearchParam:
         return min(max(v, lo), hi)
 
 
+@dataclass
+class Tuning:
+    """A trainer's search space and the trials and seconds its search may take."""
+
+    space: list[SearchParam]
+    trials: int
+    seconds: float
+
+
+TUNING: dict[str, Tuning] = {
+    "decision_tree": Tuning(
+        [
+            SearchParam("max_depth", "int", 6, 12),
+            SearchParam("min_samples_leaf", "int", 2, 15),
+            SearchParam("criterion", "categorical", choices=["gini", "entropy"]),
+        ],
+        trials=10,
+        seconds=600,
+    ),
+    "random_forest": Tuning(
+        [
+            SearchParam("n_estimators", "int", 50, 100, step=25),
+            SearchParam("max_depth", "int", 6, 10),
+            SearchParam("min_samples_leaf", "int", 2, 10),
+            SearchParam("max_features", "categorical", choices=["sqrt", "log2"]),
+        ],
+        trials=5,
+        seconds=600,
+    ),
+    "gbt": Tuning(
+        [
+            SearchParam("n_estimators", "int", 100, 250, step=50),
+            SearchParam("max_depth", "int", 5, 8),
+            SearchParam("learning_rate", "float", 0.05, 0.2, log=True),
+            SearchParam("subsample", "float", 0.7, 1.0),
+            SearchParam("colsample", "float", 0.7, 1.0),
+            SearchParam("scale_pos_weight", "float", 1.0, 4.0),
+        ],
+        trials=8,
+        seconds=1200,
+    ),
+    "logistic_regression": Tuning(
+        [SearchParam("C", "float", 0.01, 10, log=True), SearchParam("max_iter", "int", 200, 1000, step=100)],
+        trials=20,
+        seconds=3600,
+    ),
+    "linear_svm": Tuning(
+        [SearchParam("C", "float", 0.001, 100, log=True), SearchParam("max_iter", "int", 1000, 3000, step=500)],
+        trials=20,
+        seconds=3600,
+    ),
+}
+
+
+def tune_within_budget(frame: DataFrame, features: list[str], name: str, seconds: float | None = None) -> DataFrame:
+    """Search a trainer's own space for the highest validation recall, within its own budget.
+
+    ``seconds`` shortens that budget.
+    """
+    plan = TUNING[name]
+    limit = plan.seconds if seconds is None else min(seconds, plan.seconds)
+    return tune_classifier(
+        frame, features, TRAINERS[name], plan.space, trials=plan.trials, timeout_seconds=limit, metric="recall"
+    )
+
+
 TUNE_SCHEMA = "trial int, params map<string,string>, value double, status string, best boolean"
 
 
@@ -313,26 +400,36 @@ def tune_classifier(
 ) -> DataFrame:
     """Seeded random search: each trial draws parameters over the base ones, fits on
     train and scores ``metric`` on validation. Stops at the trial count or the timeout;
-    a failing trial is recorded and skipped."""
+    a failing trial is recorded and skipped, one still running at the timeout is ended and left out."""
     rnd = random.Random(seed)
     draws = [{p.name: p.draw(rnd) for p in space} for _ in range(trials)]
     cached = frame.cache()
-    start = time.time()
+    sc = frame.sparkSession.sparkContext
+    tag = f"tuning-{uuid.uuid4().hex}"
+    deadline = math.inf if timeout_seconds is None else time.monotonic() + timeout_seconds
     results: dict[int, tuple] = {}
 
-    def run(i: int):
-        if timeout_seconds is not None and time.time() - start > timeout_seconds:
-            return i, None
+    def run(i: int) -> None:
+        if time.monotonic() >= deadline:
+            return
+        sc.addJobTag(tag)
         try:
             r = fit_classifier(cached, features, trainer, {**(base_params or {}), **draws[i]}).values
-            return i, ("COMPLETE", r.get(metric))
+            results[i] = ("COMPLETE", r.get(metric))
         except Exception:  # a failed trial is recorded and skipped
-            return i, ("FAILED", None)
+            if time.monotonic() < deadline:
+                results[i] = ("FAILED", None)
+        finally:
+            sc.removeJobTag(tag)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for i, res in pool.map(run, range(trials)):
-            if res is not None:
-                results[i] = res
+        running = [pool.submit(run, i) for i in range(trials)]
+        while running:
+            left = deadline - time.monotonic()
+            # Past the deadline, a trial's next job is cancelled until the trial gives up.
+            running = list(wait(running, timeout=None if left == math.inf else max(left, 0.5)).not_done)
+            if running:
+                sc.cancelJobsWithTag(tag)
     done = sorted(results)
     completed = [(i, results[i][1]) for i in done if results[i][0] == "COMPLETE" and results[i][1] is not None]
     best = None

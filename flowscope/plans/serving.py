@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.functions.joins import collect_small
+from flowscope.functions.schema import MODEL_FEATURES, SPLIT
 from flowscope.operators import packets as pk
-from flowscope.operators.detect import verdict_columns
+from flowscope.operators.detect import EVENT_COLUMNS, scored_request_events, verdict_columns
 from flowscope.operators.features import align_features
-from flowscope.operators.training import model_features, positive_score
+from flowscope.operators.training import TRAINERS, fit_classifier, model_features, positive_score, scored_rows, tuned_threshold
+from flowscope.plans.training_jobs import frame
 from flowscope.session import scratch_path
 from flowscope.sources import captures as cap
 from flowscope.sources.event_log import EventLog
@@ -123,3 +125,42 @@ def detect_from_captures(
     log = EventLog(spark, log_root or scratch_path(spark, "event-log"), seed=read_table(spark, data_dir, "security_events"))
     log.append(records, batch_id)
     return log.table().join(records.select("id"), on=["id"], how="left_semi")
+
+
+def log_api_requests(
+    spark: SparkSession,
+    data_dir: str,
+    trainer: str = "random_forest",
+    requests: DataFrame | None = None,
+    log_root: str | None = None,
+    batch_id: str = "api",
+) -> DataFrame:
+    """Score direct requests with a detector trained on the flow table and log each as an event.
+
+    Events get the ids after the stored ``security_events``, in the order of the request ids, which
+    must not be negative. An event's id follows from its request alone, so a second run adds nothing.
+    Returns the logged events with their request ids.
+    """
+    f, feats = frame(spark, data_dir)
+    feats = [c for c in feats if c in MODEL_FEATURES]
+    recipe = TRAINERS[trainer]
+    model = fit_classifier(f, feats, recipe).model
+    threshold = tuned_threshold(recipe, scored_rows(model, f.where(F.col(SPLIT) == "validation")))
+
+    requests = requests if requests is not None else read_table(spark, data_dir, "predict_requests")
+    sent = ["request_id", "received_at", "client_ip", "user_agent", "features"]
+    aligned = align_features(
+        requests.select(F.struct(*sent).alias("_sent"), F.col("features").alias("_map")), feats, map_col="_map", keep=["_sent"]
+    )
+    preds = model.transform(aligned)
+    score = positive_score(preds)
+    scored = preds.select("_sent.*", score.alias("probability"), (score >= F.lit(threshold)).cast("int").alias("prediction"))
+
+    stored = read_table(spark, data_dir, "security_events")
+    first_id = stored.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).collect()[0][0]
+    records = scored_request_events(scored).withColumn("id", F.col("id") + F.lit(first_id))
+    log = EventLog(spark, log_root or scratch_path(spark, "event-log"), seed=stored)
+    log.append(records, batch_id)
+    ids = requests.select((F.col("request_id") + F.lit(first_id)).alias("id"))
+    logged = log.table().join(ids, on=["id"], how="left_semi")
+    return logged.select((F.col("id") - F.lit(first_id)).alias("request_id"), *[c for c in EVENT_COLUMNS if c != "headers"])

@@ -12,8 +12,13 @@ import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flowscope.functions.columns import count_where, ratio
+from flowscope.functions.schema import LABEL, SPLIT
+from flowscope.operators import evaluation as ev
 from flowscope.operators import training as tr
+from flowscope.operators.splits import family_holdout_split
 from flowscope.plans.flow_reports import engineered_once
 from flowscope.session import cut_lineage, scratch_path
 
@@ -95,6 +100,39 @@ def tune_classifier(
     return trials_df
 
 
+def unseen_family_benchmark(
+    spark: SparkSession,
+    data_dir: str,
+    families: list[str] | None = None,
+    trainer: str = "random_forest",
+    params: dict | None = None,
+) -> DataFrame:
+    """How much of each attack family a detector catches that never saw the family.
+
+    The families (default Bot, PortScan and DDoS) are the whole test set. The detector and its
+    threshold come from the other flows; their validation recall and false positive rate are
+    repeated on every row for comparison.
+    """
+    split = family_holdout_split(engineered_once(spark, data_dir), families)
+    f, feats = tr.training_frame(split, split=split)
+    f = cut_lineage(f)
+    recipe = tr.TRAINERS[trainer]
+    model = tr.fit_classifier(f, feats, recipe, params).model
+    validation = tr.scored_rows(model, f.where(F.col(SPLIT) == "validation"))
+    threshold = tr.tuned_threshold(recipe, validation)
+    known = ev.confusion_metrics(_decided(validation, threshold), ["threshold"])
+    known = known.select(F.col("recall").alias("validation_recall"), F.col("false_positive_rate").alias("validation_false_positive_rate"))
+    held_out = _decided(tr.scored_rows(model, f.where(F.col(SPLIT) == "test")), threshold)
+    caught = held_out.groupBy(LABEL).agg(F.count(F.lit(1)).alias("flows"), count_where(F.col("predicted") == 1).alias("detected"))
+    figures = known.collect()
+    validation_columns = [F.lit(figures[0][c] if figures else None).cast("double").alias(c) for c in known.columns]
+    return caught.select(LABEL, "flows", "detected", ratio("detected", "flows").alias("recall"), *validation_columns)
+
+
+def _decided(scored: DataFrame, threshold: float) -> DataFrame:
+    return ev.apply_threshold(scored.withColumn("threshold", F.lit(threshold)))
+
+
 def refit_final(spark: SparkSession, data_dir: str, trainer: str = "gbt", params: dict | None = None, model_path: str | None = None) -> DataFrame:
     """Refit on train plus validation with the given (tuned or base) parameters; test quality."""
     f, feats = frame(spark, data_dir)

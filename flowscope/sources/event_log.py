@@ -49,9 +49,9 @@ class EventLog:
     def batches(self, exclude_batch: str | None = None) -> DataFrame | None:
         if not _exists(self.spark, self.root):
             return None
-        df = self.spark.read.option("basePath", self.root).parquet(self.root)
-        if "batch" not in df.columns:
-            return None
+        # With its schema stated, a log without batches, or with an empty one, reads as no rows.
+        schema = f"{EVENT_SCHEMA}, batch string, event_date date"
+        df = self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
         if exclude_batch is not None:
             df = df.where(F.col("batch") != F.lit(exclude_batch))
         return df

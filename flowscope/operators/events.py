@@ -3,7 +3,7 @@ figures, per-type counts, the feed with per-event details, and metric flattening
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.functions.columns import count_where, utc_date
@@ -159,15 +159,15 @@ def metric_keys(events: DataFrame, map_col: str = "flow_metrics", max_keys: int
     return [r.key for r in sorted(rows, key=lambda r: (r.first.id, r.first.pos, r.key))]
 
 
+def metric_columns(keys: list[str], prefix: str = "flow_") -> list[Column]:
+    """One double column per key of the metric map, null where the row lacks it."""
+    return [F.try_element_at("flow_metrics", F.lit(k)).cast("double").alias(f"{prefix}{k}") for k in keys]
+
+
 def flatten_event_metrics(events: DataFrame, keys: list[str] | None = None, prefix: str = "flow_") -> DataFrame:
     """One ``flow_<key>`` double column per metric key, and the headers as JSON text.
 
     Columns: id, headers_text, then one column per key (null where the row lacks it).
     """
     names = keys if keys is not None else metric_keys(events)
-    m = F.col("flow_metrics")
-    return events.select(
-        "id",
-        F.to_json("headers").alias("headers_text"),
-        *[F.try_element_at(m, F.lit(k)).cast("double").alias(f"{prefix}{k}") for k in names],
-    )
+    return events.select("id", F.to_json("headers").alias("headers_text"), *metric_columns(names, prefix))

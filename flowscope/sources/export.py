@@ -16,7 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.operators.events import flatten_event_metrics, metric_keys
+from flowscope.operators.events import metric_columns, metric_keys
 
 EVENT_TEXT_COLUMNS = [
     "id",
@@ -51,10 +51,7 @@ def select_for_export(events: DataFrame, ledger: DataFrame | None, attacks_only:
 
 def export_rows(selected: DataFrame) -> DataFrame:
     """Event columns, headers as JSON text, and one ``flow_<key>`` column per metric key."""
-    keys = metric_keys(selected)
-    flat = flatten_event_metrics(selected, keys).withColumnRenamed("headers_text", "headers")
-    base = selected.select(*EVENT_TEXT_COLUMNS)
-    return base.join(flat, on=["id"], how="inner").select(*EVENT_TEXT_COLUMNS, "headers", *[f"flow_{k}" for k in keys])
+    return selected.select(*EVENT_TEXT_COLUMNS, F.to_json("headers").alias("headers"), *metric_columns(metric_keys(selected)))
 
 
 def default_batch_id(now: datetime | None = None) -> str:

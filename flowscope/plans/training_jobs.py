@@ -85,14 +85,22 @@ def tune_classifier(
     data_dir: str,
     trainer: str = "decision_tree",
     space: list[tr.SearchParam] | None = None,
-    trials: int = 30,
+    trials: int | None = None,
     timeout_seconds: float | None = None,
-    metric: str = "roc_auc",
+    metric: str | None = None,
     best_path: str | None = None,
 ) -> DataFrame:
-    """Seeded random search over one trainer's parameters; the best parameters are written."""
+    """Seeded random search over one trainer's parameters; the best parameters are written.
+
+    By default 30 trials for the best ROC-AUC; for boosted trees, whose fits are long, 8 trials within
+    1,200 seconds for the best recall.
+    """
+    boosted = trainer == "gbt"
+    trials = trials or (8 if boosted else 30)
+    timeout_seconds = timeout_seconds or (1200 if boosted else None)
+    metric = metric or ("recall" if boosted else "roc_auc")
     f, feats = frame(spark, data_dir)
-    sp = space or DEFAULT_SPACE
+    sp = space or (tr.TUNING[trainer].space if trainer != "decision_tree" else DEFAULT_SPACE)
     trials_df = tr.tune_classifier(f, feats, tr.TRAINERS[trainer], sp, trials=trials, timeout_seconds=timeout_seconds, metric=metric).cache()
     best = tr.best_params(trials_df, sp)
     target = best_path or os.path.join(scratch_path(spark, "tuning"), "best_params.json")

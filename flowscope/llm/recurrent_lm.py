@@ -52,11 +52,26 @@ def lanes(bounds: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """The logistic function, in place."""
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
+
+
+def exponentials(logits: np.ndarray) -> np.ndarray:
+    """Take exponentials of logits (choices, rows) in place, scaled to 1 at most; returns the logarithm of their unscaled sums."""
+    largest = logits.max(axis=0)
+    logits -= largest
+    np.exp(logits, out=logits)
+    return largest + np.log(logits.sum(axis=0))
 
 
 class RecurrentModel:
-    """A gated recurrent network with a class-factored softmax over items."""
+    """A gated recurrent network with a class-factored softmax over items.
+
+    The first axis of ``gates`` and ``back`` stands for the update gate, the reset gate and the new state.
+    """
 
     def __init__(self, counts: np.ndarray, hidden: int = 32, class_size: int = 64, seed: int = 3):
         rng, items = np.random.default_rng(seed), len(counts)
@@ -65,114 +80,139 @@ class RecurrentModel:
         shares = np.log((counts + 0.5) / (counts + 0.5).sum())
         totals = np.log(np.add.reduceat(np.exp(shares), self.edges[:-1]))
         weights = {
-            "gates": rng.normal(0, 0.5, (items, 3 * hidden)), "back": rng.normal(0, hidden**-0.5, (hidden, 3 * hidden)),
-            "classes": rng.normal(0, 0.01, (hidden, len(totals))), "class_bias": totals,
+            "gates": rng.normal(0, 0.5, (3, items, hidden)), "back": rng.normal(0, hidden**-0.5, (3, hidden, hidden)),
+            "classes": rng.normal(0, 0.01, (len(totals), hidden)), "class_bias": totals,
             "items": rng.normal(0, 0.01, (items, hidden)), "item_bias": shares - totals[self.class_of],
         }
         self.weights = {k: v.astype(np.float32) for k, v in weights.items()}
 
-    def forward(self, items: np.ndarray, begins: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list, np.ndarray]:
-        """States before each step of a window (steps, lanes), what the backward pass needs, and the last state."""
-        gates, back, size = self.weights["gates"][items], self.weights["back"], state.shape[1]
-        before, kept = np.empty((*items.shape, size), np.float32), []
+    def forward(self, items: np.ndarray, begins: np.ndarray, state: np.ndarray, kept: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """States before each step of a window (steps, lanes), and the last state.
+
+        What the backward pass needs is added to ``kept``.
+        """
+        gates, back = self.weights["gates"], self.weights["back"]
+        before = np.empty((*items.shape, state.shape[1]), np.float32)
         for step in range(len(items)):
-            state = np.where(begins[step][:, None], np.float32(0), state)
             before[step] = state
-            turned = state @ back
-            both = sigmoid(gates[step, :, : 2 * size] + turned[:, : 2 * size])
-            keep, reset = both[:, :size], both[:, size:]
-            new = 2 * sigmoid(2 * (gates[step, :, 2 * size :] + reset * turned[:, 2 * size :])) - 1
-            kept.append((keep, reset, new, turned[:, 2 * size :]))
-            state = new + keep * (state - new)
-        return before, kept, state
+            before[step][begins[step]] = 0
+            turned = before[step] @ back
+            into = gates.take(items[step], axis=1)
+            into[:2] += turned[:2]
+            keep, reset = sigmoid(into[:2])
+            new = into[2]
+            new += reset * turned[2]
+            np.tanh(new, out=new)
+            if kept is not None:
+                kept.append((keep, reset, new, turned[2]))
+            state = before[step] - new
+            state *= keep
+            state += new
+        return before, state
 
     def outputs(self, states: np.ndarray, items: np.ndarray, slopes: dict | None = None) -> np.ndarray:
         """Natural log-probability of each item after each state; with ``slopes``, also gradients of their sum."""
-        w, classes = self.weights, self.class_of[items]
-        logits = states @ w["classes"] + w["class_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        chances = np.exp(logits)
-        totals = chances.sum(axis=1, keepdims=True)
-        rows = np.arange(len(items))
-        found = logits[rows, classes] - np.log(totals[:, 0])
+        w = self.weights
+        # Rows of one class stand together.
+        order = np.argsort(self.class_of[items].astype(np.int16), kind="stable")
+        states, items = states[order], items[order]
+        classes, rows = self.class_of[items], np.arange(len(items))
+        chances = w["classes"] @ states.T + w["class_bias"][:, None]
+        logs = chances[classes, rows]
+        logs -= exponentials(chances)
         if slopes is not None:
-            error = -chances / totals
-            error[rows, classes] += 1
-            slopes["classes"], slopes["class_bias"] = states.T @ error, error.sum(axis=0)
-            slopes["states"] = error @ w["classes"].T
+            error = chances / -chances.sum(axis=0)
+            error[classes, rows] += 1
+            slopes["classes"], slopes["class_bias"] = error @ states, error.sum(axis=1)
+            into_states = error.T @ w["classes"]
             slopes["items"], slopes["item_bias"] = np.zeros_like(w["items"]), np.zeros_like(w["item_bias"])
-        order = np.argsort(classes, kind="stable")
-        ends = np.searchsorted(classes[order], np.arange(len(self.edges)))
+        ends = np.searchsorted(classes, np.arange(len(self.edges)))
         for number in np.flatnonzero(np.diff(ends)):
-            own, span = order[ends[number] : ends[number + 1]], slice(self.edges[number], self.edges[number + 1])
-            logits = states[own] @ w["items"][span].T + w["item_bias"][span]
-            logits -= logits.max(axis=1, keepdims=True)
-            chances = np.exp(logits)
-            totals = chances.sum(axis=1, keepdims=True)
-            rows, picks = np.arange(len(own)), items[own] - self.edges[number]
-            found[own] += logits[rows, picks] - np.log(totals[:, 0])
+            own, span = slice(ends[number], ends[number + 1]), slice(self.edges[number], self.edges[number + 1])
+            chances = w["items"][span] @ states[own].T + w["item_bias"][span, None]
+            picks = items[own] - self.edges[number], rows[: ends[number + 1] - ends[number]]
+            logs[own] += chances[picks]
+            logs[own] -= exponentials(chances)
             if slopes is not None:
-                error = -chances / totals
-                error[rows, picks] += 1
-                slopes["items"][span] += error.T @ states[own]
-                slopes["item_bias"][span] += error.sum(axis=0)
-                slopes["states"][own] += error @ w["items"][span]
+                error = chances / -chances.sum(axis=0)
+                error[picks] += 1
+                slopes["items"][span], slopes["item_bias"][span] = error @ states[own], error.sum(axis=1)
+                into_states[own] += error.T @ w["items"][span]
+        found = np.empty_like(logs)
+        found[order] = logs
+        if slopes is not None:
+            slopes["states"] = np.empty_like(into_states)
+            slopes["states"][order] = into_states
         return found
 
-    def score(self, items: np.ndarray, bounds: np.ndarray, lane_count: int = 512, steps: int = 32) -> np.ndarray:
-        """Natural log-probability of each item, its document read from its start."""
+    def score(self, items: np.ndarray, bounds: np.ndarray, lane_count: int = 512, steps: int = 16, rows: int = 8192) -> np.ndarray:
+        """Natural log-probability of each item, its document read from its start.
+
+        The output layer works on ``rows`` states or more at once, whatever the number of lanes.
+        """
         places, begins = lanes(bounds, lane_count)
-        found, state = np.zeros(len(items)), np.zeros((len(places), len(self.weights["back"])), np.float32)
-        running = np.arange(len(places))
+        found, state = np.zeros(len(items)), np.zeros((len(places), self.weights["back"].shape[1]), np.float32)
+        running, waiting, held = np.arange(len(places)), [], 0
         for at in range(0, places.shape[1], steps):
             # Lanes that have ended leave; the longest documents go on alone.
             going = places[running, at] >= 0
-            running, state = running[going], state[going]
+            if not going.all():
+                running, state = running[going], state[going]
             part = places[running, at : at + steps].T
-            window = np.where(part < 0, 0, items[part])
-            before, _, state = self.forward(window, begins[running, at : at + steps].T, state)
             real = part >= 0
-            found[part[real]] = self.outputs(before[real], window[real])
+            before, state = self.forward(np.where(real, items[part], 0), begins[running, at : at + steps].T, state)
+            waiting.append((part[real], before[real]))
+            held += len(waiting[-1][0])
+            if held >= rows or at + steps >= places.shape[1]:
+                where, states = map(np.concatenate, zip(*waiting, strict=True))
+                found[where] = self.outputs(states, items[where])
+                waiting, held = [], 0
         return found
 
     def train(self, items: np.ndarray, bounds: np.ndarray, lane_count: int = 64, steps: int = 16, rate: float = 0.1) -> None:
         """One pass of truncated back-propagation with a rate per weight that falls with its past slopes."""
         places, begins = lanes(bounds, lane_count)
-        w, size = self.weights, len(self.weights["back"])
-        state = np.zeros((len(places), size), np.float32)
-        past = {k: np.full_like(v, 1e-2) for k, v in w.items()}
+        past = {k: np.full_like(v, 1e-2) for k, v in self.weights.items()}
+        state = np.zeros((len(places), self.weights["back"].shape[1]), np.float32)
         for at in range(0, places.shape[1], steps):
-            part, fresh = places[:, at : at + steps].T, begins[:, at : at + steps].T
-            real, window = part >= 0, np.where(part < 0, 0, items[part])
-            before, kept, state = self.forward(window, fresh, state)
-            slopes: dict[str, np.ndarray] = {}
-            self.outputs(before[real], window[real], slopes)
-            into_before = np.zeros_like(before)
-            into_before[real] = slopes.pop("states")
-            into_gates, into_back = np.zeros((*window.shape, 3 * size), np.float32), np.zeros_like(w["back"])
-            later = np.zeros_like(state)
-            for step in range(len(window) - 1, -1, -1):
-                keep, reset, new, turned = kept[step]
-                into_new = later * (1 - keep) * (1 - new * new)
-                into_turned = np.concatenate(
-                    [later * (before[step] - new) * keep * (1 - keep), into_new * turned * reset * (1 - reset), into_new * reset], axis=1
-                )
-                into_gates[step] = into_turned
-                into_gates[step, :, 2 * size :] = into_new
-                into_back += before[step].T @ into_turned
-                later = later * keep + into_turned @ w["back"].T + into_before[step]
-                later[fresh[step]] = 0
-            slopes["back"] = into_back
+            part = places[:, at : at + steps].T
+            slopes, state = self.gradients(np.where(part < 0, 0, items[part]), part >= 0, begins[:, at : at + steps].T, state)
+            used, gates = slopes.pop("gates")
             for name, slope in slopes.items():
-                slope = np.clip(slope, -5, 5)
+                np.clip(slope, -5, 5, out=slope)
                 past[name] += slope * slope
-                w[name] += np.float32(rate) * slope / np.sqrt(past[name])
-            # Only the gates of items that occur change.
-            used, where = np.unique(window[real], return_inverse=True)
-            sums = np.zeros((len(used), 3 * size), np.float32)
-            np.add.at(sums, where, into_gates[real])
-            past["gates"][used] += sums * sums
-            w["gates"][used] += np.float32(rate) * sums / np.sqrt(past["gates"][used])
+                self.weights[name] += np.float32(rate) * slope / np.sqrt(past[name])
+            past["gates"][:, used] += gates * gates
+            self.weights["gates"][:, used] += np.float32(rate) * gates / np.sqrt(past["gates"][:, used])
+
+    def gradients(self, window: np.ndarray, real: np.ndarray, begins: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
+        """Gradients of the log-probability of a window's ``real`` items (steps, lanes), and the last state.
+
+        Those of ``gates`` are a pair: the items that occur, and their gradients.
+        """
+        back, kept, slopes = self.weights["back"], [], {}
+        before, last = self.forward(window, begins, state, kept)
+        self.outputs(before[real], window[real], slopes)
+        into_before = np.zeros_like(before)
+        into_before[real] = slopes.pop("states")
+        into_gates = np.empty((3, *before.shape), np.float32)
+        slopes["back"] = np.zeros_like(back)
+        later = np.zeros_like(last)
+        for step in range(len(window) - 1, -1, -1):
+            keep, reset, new, turned = kept[step]
+            into_new = later * (1 - keep) * (1 - new * new)
+            into_gates[0, step] = later * (before[step] - new) * keep * (1 - keep)
+            into_gates[1, step] = into_new * turned * reset * (1 - reset)
+            into_gates[2, step] = into_new
+            into_turned = np.stack([into_gates[0, step], into_gates[1, step], into_new * reset])
+            slopes["back"] += before[step].T @ into_turned
+            later = later * keep + (into_turned @ back.transpose(0, 2, 1)).sum(axis=0) + into_before[step]
+            later[begins[step]] = 0
+        found = window[real]
+        order = np.argsort(found, kind="stable")
+        used, starts = np.unique(found[order], return_index=True)
+        slopes["gates"] = used, np.add.reduceat(into_gates[:, real][:, order], starts, axis=1)
+        return slopes, last
 
 
 class WordTable:

@@ -104,6 +104,32 @@ def test_item_probabilities_sum_to_one_and_state_is_carried():
     assert model.score(items, bounds, lane_count=2, steps=5) == pytest.approx(whole, abs=1e-4)
 
 
+def test_recurrent_gradients():
+    rng = np.random.default_rng(5)
+    model = recurrent_lm.RecurrentModel(np.arange(1, 12)[::-1], hidden=5, class_size=4)
+    window, real, begins = rng.integers(0, 11, (6, 3)), np.ones((6, 3), bool), np.zeros((6, 3), bool)
+    real[4:, 1], begins[0], begins[3, 2] = False, True, True
+    state = np.zeros((3, 5), np.float32)
+
+    def total():
+        return model.outputs(model.forward(window, begins, state)[0][real], window[real]).sum(dtype=np.float64)
+
+    slopes, _ = model.gradients(window, real, begins, state)
+    used, gates = slopes["gates"]
+    slopes["gates"] = np.zeros_like(model.weights["gates"])
+    slopes["gates"][:, used] = gates
+    assert slopes.keys() == model.weights.keys()
+    for name, slope in slopes.items():
+        for at in np.argsort(-np.abs(slope), axis=None)[:4].tolist():
+            weights, kept = model.weights[name].reshape(-1), model.weights[name].flat[at]
+            weights[at] = kept + 0.02
+            up = total()
+            weights[at] = kept - 0.02
+            down = total()
+            weights[at] = kept
+            assert (up - down) / 0.04 == pytest.approx(slope.flat[at], rel=0.03, abs=2e-3), name
+
+
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     kept = docs

@@ -1,9 +1,9 @@
 """Token sequences in length-delimited binary record files, with a separate offset index.
 
 A record is the payload's length (8 bytes), a masked checksum of those 8 bytes, the payload and a
-masked checksum of the payload. Numbers are little-endian; checksums are CRC-32, rotated right by
-15 bits and offset by a constant, so that a checksum stored inside data is not taken for its own. The payload
-holds token ids of 2 or 4 bytes each. The index is a Parquet table with one row per record: its
+masked checksum of the payload. Numbers are little-endian; checksums are CRC-32C, masked so that a
+checksum stored inside data is not taken for its own. This is the TFRecord format, so its readers can
+open the files. The payload holds token ids of 2 or 4 bytes each. The index is a Parquet table with one row per record: its
 document, file, byte offset, length, and the tokens of all documents before it. It allows reads in
 any order without scanning the files.
 
@@ -13,9 +13,7 @@ index names only those of the attempt that counted.
 
 from __future__ import annotations
 
-import struct
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,34 +22,36 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowscope.llm.checksums import masked_checksums
 from flowscope.llm.text import file_encoder, text_slices, whole_texts
 
-HEAD, TAIL = struct.Struct("<QI"), struct.Struct("<I")
+FRAME_BYTES = 16
+"""Bytes of a record beside its payload: 12 before it and 4 after it."""
+READ_BYTES = 8 << 20
+"""Bytes of records that a task reads before it checks them together."""
 INDEX_SCHEMA = "doc_id long, file string, offset long, id_bytes int, n_tokens long, before long"
 
 
-def masked_checksum(data: bytes) -> int:
-    crc = zlib.crc32(data)
-    return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
+def framed(payloads: list[bytes]) -> list[bytes]:
+    """Each payload as a record."""
+    sizes = [len(p).to_bytes(8, "little") for p in payloads]
+    heads, tails = (masked_checksums(parts).astype("<u4").tobytes() for parts in (sizes, payloads))
+    return [
+        b"".join((size, heads[at : at + 4], payload, tails[at : at + 4]))
+        for at, size, payload in zip(range(0, len(heads), 4), sizes, payloads, strict=True)
+    ]
 
 
-def frame_record(payload: bytes) -> bytes:
-    size = struct.pack("<Q", len(payload))
-    return HEAD.pack(len(payload), masked_checksum(size)) + payload + TAIL.pack(masked_checksum(payload))
-
-
-def read_record(stream) -> bytes:
-    """The payload of the record at the stream's position; raises ValueError if it is damaged."""
-    head = stream.read(HEAD.size)
-    if len(head) < HEAD.size:
-        raise ValueError("record header is cut off")
-    size, check = HEAD.unpack(head)
-    if check != masked_checksum(head[:8]):
-        raise ValueError("record length is damaged")
-    payload, tail = stream.read(size), stream.read(TAIL.size)
-    if len(payload) < size or len(tail) < TAIL.size or TAIL.unpack(tail)[0] != masked_checksum(payload):
-        raise ValueError("record is damaged")
-    return payload
+def unframed(records: list[bytes]) -> list[bytes]:
+    """The payload of each record; raises ValueError if one is cut off or damaged."""
+    if any(len(r) < FRAME_BYTES or int.from_bytes(r[:8], "little") != len(r) - FRAME_BYTES for r in records):
+        raise ValueError("a record is cut off, or its length is damaged")
+    payloads = [r[12:-4] for r in records]
+    stored = np.frombuffer(b"".join([r[8:12] + r[-4:] for r in records]), "<u4").reshape(-1, 2)
+    made = np.stack([masked_checksums([r[:8] for r in records]), masked_checksums(payloads)], axis=1)
+    if (stored != made).any():
+        raise ValueError("a record is damaged")
+    return payloads
 
 
 def write_token_records(
@@ -73,17 +73,17 @@ def write_token_records(
         end = np.array([] if end_id is None else [end_id], "<u4")
         for batch in text_slices(batches):
             ids, bounds = encoder.encode(whole_texts(batch))
+            owned = [np.concatenate([ids[a:b], end]) for a, b in zip(bounds, bounds[1:], strict=False)]
+            widths = [4 if own.size and own.max() > 0xFFFF else 2 for own in owned]
+            written = framed([own.astype(f"<u{width}").tobytes() for own, width in zip(owned, widths, strict=True)])
             rows: list[tuple] = []
-            for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
+            for doc_id, own, width, record in zip(batch.column("doc_id").to_pylist(), owned, widths, written, strict=True):
                 if out is None:
                     name, offset, before = f"{uuid.uuid4().hex}.rec", 0, 0
                     out = store.open_output_stream(f"{root}/{name}")
-                own = np.concatenate([ids[bounds[i] : bounds[i + 1]], end])
-                width = 4 if own.size and own.max() > 0xFFFF else 2
-                framed = frame_record(own.astype(f"<u{width}").tobytes())
-                out.write(framed)
+                out.write(record)
                 rows.append((doc_id, name, offset, width, len(own), before))
-                offset += len(framed)
+                offset += len(record)
                 before += len(own)
                 if offset >= file_bytes:
                     out.close()
@@ -127,16 +127,20 @@ def read_token_records(index: DataFrame, folder: str, schema: str, summarise, ta
         store, root = fs.FileSystem.from_uri(records)
         name, stream = None, None
         for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
+            rows, found, held = batch.to_pylist(), [], 0
+            for number, row in enumerate(rows, 1):
                 if row["file"] != name:
                     name, stream = row["file"], store.open_input_file(f"{root}/{row['file']}")
                 if stream.tell() != row["offset"]:
                     stream.seek(row["offset"])
-                ids = np.frombuffer(read_record(stream), f"<u{row['id_bytes']}").astype("<u4")
-                rows.append((row["doc_id"], row["start"], *summarise(ids)))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names)
+                found.append(stream.read(row["n_tokens"] * row["id_bytes"] + FRAME_BYTES))
+                held += len(found[-1])
+                if held >= READ_BYTES or number == len(rows):
+                    own = rows[number - len(found) : number]
+                    ids = [np.frombuffer(p, f"<u{r['id_bytes']}").astype("<u4") for r, p in zip(own, unframed(found), strict=True)]
+                    made = [(r["doc_id"], r["start"], *summarise(i)) for r, i in zip(own, ids, strict=True)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*made, strict=True)], names)
+                    found, held = [], 0
 
     spread = index.repartitionByRange(max(1, total // task_tokens), "file", "offset").sortWithinPartitions("file", "offset")
     return spread.mapInArrow(read, f"doc_id long, start long, {schema}")

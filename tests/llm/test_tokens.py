@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import os
 import zlib
 from hashlib import sha256
@@ -12,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from flowscope.llm import bpe_prefix, packing, queries, record_files
+from flowscope.llm.checksums import masked_checksums
 
 # Made up for the tests: white space of every kind, special-token strings, long runs, scripts.
 TEXTS = [
@@ -53,16 +53,34 @@ def test_records_hold_the_ids_in_document_order(spark, docs, scratch):
         start += len(row.ids)
 
 
+def plain_checksum(data):
+    """Bit by bit."""
+    value = 0xFFFFFFFF
+    for byte in data:
+        value ^= byte
+        for _ in range(8):
+            value = value >> 1 ^ (0x82F63B78 if value & 1 else 0)
+    return value ^ 0xFFFFFFFF
+
+
+def test_checksums_of_many_strings():
+    assert plain_checksum(b"123456789") == 0xE3069283  # the published check value of CRC-32C
+    strings = [b"123456789", b"", *(np.random.default_rng(n).bytes(n) for n in (1, 2, 3, 251, 252, 253, 508, 3000))]
+    crcs = [plain_checksum(s) for s in strings]
+    assert masked_checksums(strings).tolist() == [((c >> 15 | c << 17) + 0xA282EAD8) & 0xFFFFFFFF for c in crcs]
+    assert masked_checksums([]).tolist() == []
+
+
 def test_damaged_records_are_refused():
-    framed = bytearray(record_files.frame_record(b"payload"))
-    assert record_files.read_record(io.BytesIO(framed)) == b"payload"
-    for at in (0, 9, 14, len(framed) - 1):
-        damaged = framed.copy()
+    records = record_files.framed([b"payload", b"", b"another"])
+    assert record_files.unframed(records) == [b"payload", b"", b"another"]
+    for at in (0, 9, 14, len(records[0]) - 1):
+        damaged = bytearray(records[0])
         damaged[at] ^= 1
         with pytest.raises(ValueError, match="damaged"):
-            record_files.read_record(io.BytesIO(damaged))
+            record_files.unframed([records[1], bytes(damaged)])
     with pytest.raises(ValueError, match="cut off"):
-        record_files.read_record(io.BytesIO(framed[:5]))
+        record_files.unframed([records[0][:5]])
 
 
 def test_empty_table(spark, docs, scratch):

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ IPPROTO_TCP = 6
 IPPROTO_UDP = 17
 GLOBAL_HEADER_BYTES = 24
 RECORD_HEADER_BYTES = 16
+BATCH_FRAMES = 1 << 16
 
 DECODED_SCHEMA = (
     "path string, frame_no bigint, ts timestamp, length int, protocol int, dst_port int, "
@@ -51,52 +53,54 @@ def _ip_fields(frame: bytes, offset: int) -> tuple[int | None, int | None, int |
     return proto, port, flags
 
 
-def decode_pcap(content: bytes) -> tuple[list[tuple], str | None]:
-    """Frames of one capture file as (frame_no, ts_micros, length, protocol, dst_port,
-    tcp_flags), or a reason the file is rejected. A cut-off final record is dropped."""
+def pcap_layout(content: bytes) -> tuple[str, int, str | None]:
+    """Byte order and link type of a capture file, and the reason it is rejected, if it is."""
     if len(content) < GLOBAL_HEADER_BYTES:
-        return [], "too short for a pcap header"
-    magic = content[:4]
-    if magic == PCAP_MAGIC_LE:
-        order = "<"
-    elif magic == PCAP_MAGIC_BE:
-        order = ">"
-    else:
-        return [], "not a classic microsecond pcap file"
+        return "", 0, "too short for a pcap header"
+    order = {PCAP_MAGIC_LE: "<", PCAP_MAGIC_BE: ">"}.get(content[:4])
+    if order is None:
+        return "", 0, "not a classic microsecond pcap file"
     link = struct.unpack_from(order + "I", content, 20)[0]
-    if link not in (LINKTYPE_ETHERNET, LINKTYPE_RAW_IPV4):
-        return [], f"unsupported link type {link}"
+    known = link in (LINKTYPE_ETHERNET, LINKTYPE_RAW_IPV4)
+    return order, link, None if known else f"unsupported link type {link}"
+
+
+def pcap_frames(content: bytes, order: str, link: int) -> Iterator[tuple]:
+    """(frame_no, ts_micros, length, protocol, dst_port, tcp_flags) of each frame, one at a time."""
     rec = struct.Struct(order + "IIII")
-    frames = []
     pos = GLOBAL_HEADER_BYTES
-    n = len(content)
     frame_no = 0
-    while pos + RECORD_HEADER_BYTES <= n:
+    while pos + RECORD_HEADER_BYTES <= len(content):
         sec, usec, incl, _orig = rec.unpack_from(content, pos)
         start = pos + RECORD_HEADER_BYTES
-        end = start + incl
-        if end > n:
+        pos = start + incl
+        if pos > len(content):
             break
-        frame = content[start:end]
+        frame = content[start:pos]
         frame_no += 1
-        if link == LINKTYPE_ETHERNET:
-            proto = port = flags = None
-            if len(frame) >= 14:
-                etype = int.from_bytes(frame[12:14], "big")
-                off = 14
-                if etype == ETHERTYPE_VLAN and len(frame) >= 18:
-                    etype = int.from_bytes(frame[16:18], "big")
-                    off = 18
-                if etype == ETHERTYPE_IPV4:
-                    proto, port, flags = _ip_fields(frame, off)
-        else:
+        proto = port = flags = None
+        if link == LINKTYPE_RAW_IPV4:
             proto, port, flags = _ip_fields(frame, 0)
-        frames.append((frame_no, sec * 1_000_000 + usec, incl, proto, port, flags))
-        pos = end
-    return frames, None
+        elif len(frame) >= 14:
+            etype = int.from_bytes(frame[12:14], "big")
+            off = 14
+            if etype == ETHERTYPE_VLAN and len(frame) >= 18:
+                etype = int.from_bytes(frame[16:18], "big")
+                off = 18
+            if etype == ETHERTYPE_IPV4:
+                proto, port, flags = _ip_fields(frame, off)
+        yield frame_no, sec * 1_000_000 + usec, incl, proto, port, flags
+
+
+def decode_pcap(content: bytes) -> tuple[list[tuple], str | None]:
+    """All frames of one small capture file, or a reason the file is rejected. A cut-off final
+    record is dropped."""
+    order, link, reason = pcap_layout(content)
+    return ([] if reason else list(pcap_frames(content, order, link))), reason
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decode file by file; no output batch holds more than ``BATCH_FRAMES`` frames."""
     schema = pa.schema(
         [
             ("path", pa.string()),
@@ -109,28 +113,22 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             ("reject_reason", pa.string()),
         ]
     )
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        cols: dict[str, list] = {f.name: [] for f in schema}
-        for path, content in zip(paths, contents):
-            frames, reason = decode_pcap(content or b"")
-            if reason is not None:
-                for k in cols:
-                    cols[k].append(None)
-                cols["path"][-1] = path
-                cols["reject_reason"][-1] = reason
-                continue
-            for frame_no, ts, length, proto, port, flags in frames:
-                cols["path"].append(path)
-                cols["frame_no"].append(frame_no)
-                cols["ts"].append(ts)
-                cols["length"].append(length)
-                cols["protocol"].append(proto)
-                cols["dst_port"].append(port)
-                cols["tcp_flags"].append(flags)
-                cols["reject_reason"].append(None)
-        yield pa.RecordBatch.from_pydict(cols, schema=schema)
+
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            for path, stored in zip(batch.column("path"), batch.column("content")):
+                content = stored.as_py() or b""
+                order, link, reason = pcap_layout(content)
+                if reason is not None:
+                    yield path.as_py(), None, None, None, None, None, None, reason
+                    continue
+                name = path.as_py()
+                for frame in pcap_frames(content, order, link):
+                    yield name, *frame, None
+
+    decoded = rows()
+    while part := list(islice(decoded, BATCH_FRAMES)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), schema)], schema=schema)
 
 
 def decode_captures(files: DataFrame) -> DataFrame:

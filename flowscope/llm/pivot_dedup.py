@@ -1,6 +1,7 @@
 """Near-duplicate embeddings through a pivot-permutation index.
 
-Each vector is described by its nearest reference points, the pivots, in order. Inverted lists hold the vectors that name
+Each vector is described by its nearest reference points, the pivots, in order. Pivots lie apart, so that a tight group
+of vectors has few of them and its members share the same ones beyond it. Inverted lists hold the vectors that name
 a pivot. Two vectors of a list are candidates if they share enough pivots, counted from their
 descriptions; candidates are verified by their cosine. A pair is looked at in the list of its first
 shared pivot only. Equal vectors are joined into one before, and lists with many vectors are searched in pairs of blocks.
@@ -21,6 +22,18 @@ from flowscope.session import scratch_path
 
 PIVOTS, DESCRIBED, SHARED = 512, 8, 2
 """Reference points, how many of them describe a vector, and how many a candidate pair shares."""
+APART = 0.7
+"""Pivots have a smaller cosine than this with each other."""
+
+
+def spread_pivots(sample: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` of the unit vectors in ``sample``, without those close to one already taken."""
+    taken, free = [], np.ones(len(sample), bool)
+    while len(taken) < count and free.any():
+        taken.append(int(free.argmax()))
+        free &= sample @ sample[taken[-1]] < APART
+        free[taken[-1]] = False
+    return sample[taken]
 
 
 def described(rows: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
@@ -58,7 +71,8 @@ def linked_vectors(
     grouped = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     grouped.withColumn("width", F.size("embedding")).write.parquet(path)
     distinct = spark.read.parquet(path)
-    points = spark.sparkContext.broadcast(sampled_vectors(distinct, "embedding", pivots))
+    samples = sampled_vectors(distinct, "embedding", 4 * pivots)
+    points = spark.sparkContext.broadcast({width: spread_pivots(sample, pivots) for width, sample in samples.items()})
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

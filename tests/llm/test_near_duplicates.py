@@ -130,6 +130,20 @@ def test_pivot_lists_find_links_and_components(vectors, block_rows):
     assert all(r.kept == (r.component_id == r.vec_id) for r in got.values())
 
 
+def test_pivot_lists_find_links_in_a_group_of_a_third(spark):
+    rng = np.random.default_rng(11)
+    held = rng.normal(size=(1500, 64))
+    held[::3] = rng.normal(size=64) + 0.22 * held[::3]
+    held = held.astype("f4").astype(np.float64)
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(held)], "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: r for r in pivot_dedup.linked_vectors(frame).collect()}
+    held /= np.linalg.norm(held, axis=1, keepdims=True)
+    links = (held @ held.T >= 0.93).sum(axis=1) - 1
+    assert links.sum() > 100_000
+    assert sum(r.n_links for r in got.values()) >= 0.99 * links.sum()
+    assert all(got[i].n_links <= n for i, n in enumerate(links))
+
+
 def test_adaptive_scan_finds_the_nearest(vectors):
     rows, frame = vectors
     queries = frame.where("vec_id % 20 = 0")

@@ -298,14 +298,15 @@ def trained_model(docs: DataFrame, table: WordTable, rounds: int, train_part: in
 
 
 def score_texts(
-    docs: DataFrame, training: DataFrame, items: int = 4000, table_words: int = 200_000, rounds: int = 2, train_part: int = 48
+    docs: DataFrame, training: DataFrame, items: int = 4000, table_words: int = 200_000, rounds: int = 2, train_part: int = 2
 ) -> DataFrame:
     """Log10 probabilities of each whole text of ``docs`` (doc_id, text) under a model of ``training`` (text).
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score (each token by its count plus one) and score (the
     recurrent model). A null text is empty and has one token, its end. Repeated rows and null ids are
     scored like others. The ``table_words`` most frequent words are broadcast with their counts; the counts of all others
-    are joined. ``items`` of them are told apart by the model. Without training rows all scores are those of unseen words.
+    are joined. ``items`` of them are told apart by the model. Each of the ``rounds`` of training reads another one of ``train_part``
+    parts of the documents: with equal numbers, all of them once. Without training rows all scores are those of unseen words.
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "word-model")

@@ -94,6 +94,14 @@ def test_word_model_counts_and_probabilities(spark):
     assert recurrent_lm.score_texts(docs.limit(0), docs.limit(0)).count() == 0
 
 
+def test_word_model_learns_from_every_training_text(spark):
+    # Made-up sentences, few of them distinct, in which each word decides the next.
+    cycle = ["ab", "cd", "ef", "gh", "ij", "kl"]
+    docs = spark.createDataFrame([(i, " ".join(cycle[(i % 6 + j) % 6] for j in range(40))) for i in range(300)], "doc_id long, text string")
+    got = recurrent_lm.score_texts(docs, docs, items=8).collect()
+    assert sum(r.score for r in got) > 0.8 * sum(r.base_score for r in got)
+
+
 def test_item_probabilities_sum_to_one_and_state_is_carried():
     model = recurrent_lm.RecurrentModel(np.arange(1, 12)[::-1], hidden=5, class_size=4)
     states = np.random.default_rng(1).normal(size=(3, 5)).astype(np.float32)

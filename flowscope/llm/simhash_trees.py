@@ -108,6 +108,26 @@ def close_links(values: DataFrame, radius: int, tree_size: int) -> DataFrame:
     return units.mapInArrow(search, "a long, b long")
 
 
+def fingerprinted(docs: DataFrame, keys: list[str], shingle_words: int) -> DataFrame:
+    """The fingerprint of each row of ``docs`` (text, and ``keys``: long), stored with its keys."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, limit=4 << 20):
+            found = pa.array(fingerprints(whole_texts(batch), shingle_words))
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keys), found], [*keys, "fingerprint"])
+
+    path = scratch_path(docs.sparkSession, "fingerprints")
+    schema = ", ".join(f"{name} long" for name in [*keys, "fingerprint"])
+    docs.select(*keys, "text").mapInArrow(hashed, schema).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def with_components(values: DataFrame, radius: int, tree_size: int) -> DataFrame:
+    """Add to ``values`` (fingerprint: long, distinct) the ``component`` that links within ``radius`` bits lead to."""
+    linked = components(close_links(values.select("fingerprint"), radius, tree_size)).withColumnRenamed("a", "fingerprint")
+    return values.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, tree_size: int = 4096) -> DataFrame:
     """Fingerprint and near-duplicate component of each row of ``docs`` (doc_id, text).
 
@@ -115,29 +135,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, tr
     texts without words share fingerprint 0 and are linked like others. Repeated rows stay and share
     a component. Rows with a null id get the smallest id of their component, or null if it has none.
     """
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, limit=4 << 20):
-            found = pa.array(fingerprints(whole_texts(batch), shingle_words))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["doc_id", "fingerprint"])
-
-    path = scratch_path(docs.sparkSession, "fingerprints")
-    docs.select("doc_id", "text").mapInArrow(hashed, "doc_id long, fingerprint long").write.parquet(path)
-    marked = docs.sparkSession.read.parquet(path)
+    marked = fingerprinted(docs, ["doc_id"], shingle_words)
     values = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    linked = components(close_links(values.select("fingerprint"), radius, tree_size)).withColumnRenamed("a", "fingerprint")
-    named = values.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    named = with_components(values, radius, tree_size)
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     ids = named.join(smallest, "component").select("fingerprint", "component_id")
     return marked.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def one_of_each(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` without near-duplicates: of each component the document with the smallest doc_id stays.
+def one_of_each(docs: DataFrame, shingle_words: int = 3, radius: int = 2, tree_size: int = 4096) -> DataFrame:
+    """``docs`` without near-duplicates: of each component the row with the smallest doc_id stays.
 
-    Rows with the same doc_id count as one document, and so do rows without one. Columns stay as they are.
+    A row without doc_id stays only if no row of its component has one. Rows that share an id, or have none, are
+    documents of their own: only their texts decide what is removed. Columns stay as they are.
     """
-    groups = near_duplicates(docs, shingle_words, radius)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    stay = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return stay.dropDuplicates(["doc_id"])
+    # Stored with a number for each row, since doc_id need not tell rows apart.
+    path = scratch_path(docs.sparkSession, "numbered-documents")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
+    marked = fingerprinted(numbered.select("row", "doc.doc_id", "doc.text"), ["row", "doc_id"], shingle_words)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    values = marked.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    kept = with_components(values, radius, tree_size).groupBy("component").agg(F.min("first").alias("first")).select("first.row")
+    return numbered.join(kept, "row", "left_semi").select("doc.*")

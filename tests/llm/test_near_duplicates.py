@@ -76,10 +76,12 @@ def test_simhash_components_equal_brute_force(spark, texts, tree_size):
 
 def test_one_document_of_each_group_stays(spark):
     rows = [(5, "a b c d", "en"), (2, "a b c d", "en"), (2, "a b c d", "en"), (9, "x y z w", None), (None, "p q r s", "en"), (None, None, "en")]
+    rows += [(9, "k l m n o", "en"), (None, "a b c d", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = simhash_trees.one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["2", "9", "None"]
+    found = sorted((str(r.doc_id), str(r.text)) for r in kept.collect())
+    assert found == [("2", "a b c d"), ("9", "k l m n o"), ("9", "x y z w"), ("None", "None"), ("None", "p q r s")]
     assert simhash_trees.one_of_each(docs.limit(0)).count() == 0
 
 

@@ -60,20 +60,21 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> Da
     span = F.floor((F.col("start") + F.col("tokens") - 1) / room)
     # A turn that reaches in from the span before is a window of its own, so that none exceeds the room.
     placed = cut_lineage(placed.withColumn("part", span * 2 + F.when(F.col("start") < span * room, 0).otherwise(1)))
-    order = Window.partitionBy("conv_id").orderBy("part")
+    # A part's turns start less than ``room`` tokens after its first one, so these are all parts that may repeat one of them.
+    reached = Window.partitionBy("conv_id").orderBy("first").rangeBetween(1, room + history)
     heads = placed.groupBy("conv_id", "part").agg(F.min("start").alias("first"))
     heads = heads.select(
         F.col("conv_id").alias("c"), F.col("part").alias("p"), "first",
-        F.lead("part").over(order).alias("next_part"), F.lead("first").over(order).alias("next_first"),
+        F.collect_list(F.struct("part", "first")).over(reached).alias("later"),
     )
     is_system = (F.col("start") == 0) & (F.col("role") == "system")
     same = F.col("conv_id").eqNullSafe(F.col("c"))
-    repeats = F.col("next_part").isNotNull() & (F.col("start") >= F.col("next_first") - history) & ~is_system
     own = F.struct("part", F.lit(True).alias("new"))
-    again = F.struct(F.col("next_part").alias("part"), F.lit(False).alias("new"))
+    repeats = F.filter("later", lambda p: (F.col("start") >= p["first"] - history) & ~is_system)
+    again = F.transform(repeats, lambda p: F.struct(p["part"].alias("part"), F.lit(False).alias("new")))
     lines = ("role", "line", "head", "start")
     spread = placed.join(heads, same & (F.col("part") == F.col("p"))).select(
-        "conv_id", *lines, F.explode(F.when(repeats, F.array(own, again)).otherwise(F.array(own))).alias("at")
+        "conv_id", *lines, F.explode(F.concat(F.array(own), again)).alias("at")
     ).select("conv_id", "at.part", "at.new", *lines)
     system = placed.where(is_system).drop("part").join(heads.where("first > 0"), same)
     spread = spread.unionByName(system.select("conv_id", F.col("p").alias("part"), F.lit(False).alias("new"), *lines))

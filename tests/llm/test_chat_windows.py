@@ -31,3 +31,13 @@ def test_windows_read_back_exactly(spark):
     assert len(repeated) > 20
     assert all(r.text.startswith("<turn>system<text>") and len(r.text) < 4 * 80 + 400 for r in repeated)
     assert cw.chat_windows(turns.limit(0)).count() == 0
+
+
+def test_windows_after_the_first_have_their_history(spark):
+    # Turns made up for the test, of 40 to 120 tokens each.
+    rows = [(1, t, ("user", "assistant")[t % 2], "x" * (130 + t * 97 % 320)) for t in range(150)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    repeated = [(r.new_from - 1) / 4 for r in cw.chat_windows(turns).orderBy("part").collect()]
+    assert len(repeated) > 8
+    assert repeated[0] == 0
+    assert all(512 - 125 < tokens <= 512 for tokens in repeated[1:])

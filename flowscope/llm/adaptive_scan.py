@@ -21,7 +21,7 @@ from flowscope.llm.vectors import comparable, matrix, sampled_vectors, unit_rows
 COLUMNS = 16
 """Dimensions read before each test."""
 SEEDS = 256
-"""Rows of a list whose whole distances set the first limit."""
+"""Vectors of a list whose whole distances set the first limit."""
 FOUND_SCHEMA = "query_id long, vec_id long, score double"
 
 
@@ -42,16 +42,16 @@ def rotation(width: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(width).normal(size=(width, width)))[0]
 
 
-def scan_block(rows: np.ndarray, query: np.ndarray, wanted: int, doubt: float) -> np.ndarray:
+def scan_block(rows: np.ndarray, query: np.ndarray, seeds: np.ndarray, wanted: int, doubt: float) -> np.ndarray:
     """Numbers of the rows (rotated) that may be among the ``wanted`` nearest to ``query``.
 
-    The worst distance allowed comes from the first rows. ``doubt`` is how many standard errors an
+    The worst distance allowed comes from the rows numbered ``seeds``, which have different ids. ``doubt`` is how many standard errors an
     estimate from the columns read so far must lie beyond it for a row to be abandoned.
     """
-    if len(rows) <= wanted:
+    if len(seeds) < wanted:
         return np.arange(len(rows))
     width = len(query)
-    first = rows[:SEEDS] - query
+    first = rows[seeds] - query
     worst = np.partition((first * first).sum(axis=1), wanted - 1)[wanted - 1]
     apart = rows[:, :COLUMNS] - query[:COLUMNS]
     partial, left = np.einsum("ij,ij->i", apart, apart), np.arange(len(rows))
@@ -84,6 +84,7 @@ def nearest_vectors(
     vec_id. Centres are fitted on ``sample_rows`` vectors; every vector is indexed, and ``probed_share`` of the
     lists is searched, more if they hold too few vectors. Rows with a null id, and vectors that are null, zero or hold
     null or non-finite components, take no part; vectors of another length than a query's are not compared with it.
+    Repeated rows count once. If an id has several vectors, in either table, the largest cosine of a pair of ids is its score.
     """
     spark = vectors.sparkSession
     ready = [
@@ -125,9 +126,10 @@ def nearest_vectors(
     schema = "vec_id long, embedding array<float>, width int, lists array<int>"
     ready = [rows.withColumn("embedding", F.col("embedding").cast("array<float>")) for rows in ready]
     placed = ready[0].mapInArrow(dealt(None), schema).withColumn("list", F.col("lists")[0]).drop("lists")
-    # One row per list, and max_lists of them at most for each length.
-    sizes = {(r.width, r.list): r["count"] for r in placed.groupBy("width", "list").count().collect()}
-    asked = ready[1].mapInArrow(dealt(sizes), schema).withColumn("list", F.explode("lists")).drop("lists")
+    # One row per list, and max_lists of them at most for each length. An id counts in one of its lists.
+    ids = placed.groupBy("width", "vec_id").agg(F.min("list").alias("list"))
+    sizes = {(r.width, r.list): r["count"] for r in ids.groupBy("width", "list").count().collect()}
+    asked = ready[1].dropDuplicates(["vec_id", "embedding"]).mapInArrow(dealt(sizes), schema).withColumn("list", F.explode("lists")).drop("lists")
     asked_sizes = asked.groupBy("width", "list").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("asked_blocks"))
     held_sizes = placed.groupBy("width", "list").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("held_blocks"))
     blocks = held_sizes.join(asked_sizes, ["width", "list"])
@@ -149,16 +151,19 @@ def nearest_vectors(
             turned = rows @ rotation(width)
             candidates, names = rows[~is_query], ids[~is_query]
             scanned, results = np.ascontiguousarray(turned[~is_query]), []
+            # One more than needed, in case the query's own id is among them.
+            seeds = np.sort(np.unique(names, return_index=True)[1])[: SEEDS + 1]
             for at in np.flatnonzero(is_query):
-                left = scan_block(scanned, turned[at], wanted + 1, doubt)
+                left = scan_block(scanned, turned[at], seeds[names[seeds] != ids[at]], wanted, doubt)
                 left = left[names[left] != ids[at]]
                 scores = (candidates[left] * rows[at]).sum(axis=1)
-                best = np.lexsort((names[left], -scores))[:wanted]
+                best = np.lexsort((names[left], -scores))
+                best = best[np.sort(np.unique(names[left[best]], return_index=True)[1])[:wanted]]
                 results += [(ids[at], names[left[i]], scores[i]) for i in best]
             if results:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*results, strict=True)], ["query_id", "vec_id", "score"])
 
     both = spread(placed, "held", "asked", False).unionByName(spread(asked, "asked", "held", True))
-    found = gathered_units(both, keys).mapInArrow(search, FOUND_SCHEMA)
+    found = gathered_units(both, keys).mapInArrow(search, FOUND_SCHEMA).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= wanted).select("query_id", "rank", "vec_id", "score")

@@ -167,3 +167,17 @@ def test_adaptive_scan_finds_the_nearest(vectors):
     few = frame.where("vec_id < 3")
     assert adaptive_scan.nearest_vectors(few, few).count() == 6
     assert adaptive_scan.nearest_vectors(few.limit(0), few.limit(0)).count() == 0
+
+
+def test_repeated_rows_do_not_push_out_neighbours(spark):
+    rng = np.random.default_rng(13)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(400, 16)).astype("f4"))]
+    schema = "vec_id long, embedding array<float>"
+    plain, repeated = (spark.createDataFrame(r, schema).coalesce(1) for r in (rows, rows[:2] * 7 + rows))
+    want = adaptive_scan.nearest_vectors(plain, plain.where("vec_id < 6"), doubt=20.0).collect()
+    got = adaptive_scan.nearest_vectors(repeated, repeated.where("vec_id < 6"), doubt=20.0).collect()
+    assert len(got) == 30
+    assert {(r.query_id, r.rank): r.vec_id for r in got} == {(r.query_id, r.rank): r.vec_id for r in want}
+    several = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (2, [1.0, 1.0]), (3, [1.0, 3.0])], schema)
+    found = adaptive_scan.nearest_vectors(several, several.where("vec_id = 1"), wanted=2).orderBy("rank").collect()
+    assert [(r.vec_id, round(r.score, 3)) for r in found] == [(2, 0.707), (3, 0.316)]

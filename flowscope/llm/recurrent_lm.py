@@ -257,7 +257,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """All words above a count that up to ``limit`` words reach, found from a histogram of eighths of powers of two."""
+    """All words above a count that up to ``limit`` words reach, found from a histogram of eighths of powers of two, and the end."""
     step = F.floor(F.log2("n") * 8)
     steps = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
     lowest, words = 1 << 10, 0
@@ -266,7 +266,7 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
         if words > limit:
             break
         lowest = row["step"]
-    return counts.where(step >= lowest)
+    return counts.where((step >= lowest) | (F.col("word") == END))
 
 
 def trained_model(docs: DataFrame, table: WordTable, rounds: int, train_part: int) -> RecurrentModel:

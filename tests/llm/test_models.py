@@ -102,6 +102,13 @@ def test_word_model_learns_from_every_training_text(spark):
     assert sum(r.score for r in got) > 0.8 * sum(r.base_score for r in got)
 
 
+def test_ends_count_where_many_words_are_more_frequent(spark):
+    docs = spark.createDataFrame([(i, "a b c d e f g h " * 3) for i in range(2)], "doc_id long, text string")
+    for row in recurrent_lm.score_texts(docs, docs, items=4, table_words=5).collect():
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (25, 25, 50)
+        assert row.base_score == pytest.approx(24 * math.log10(7 / 60) + math.log10(3 / 60), abs=1e-6)
+
+
 def test_item_probabilities_sum_to_one_and_state_is_carried():
     model = recurrent_lm.RecurrentModel(np.arange(1, 12)[::-1], hidden=5, class_size=4)
     states = np.random.default_rng(1).normal(size=(3, 5)).astype(np.float32)

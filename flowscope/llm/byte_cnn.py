@@ -130,11 +130,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, sam
     """Learn from a bounded sample of ``labels`` (doc_id, quality) and their texts in ``docs`` (doc_id, text).
 
     The sample is the ``sample_rows`` labels of 0 or 1 with the smallest hash of doc_id, without those
-    whose text is null or longer than ``sample_chars`` characters. Without any the network stays untrained.
+    whose text is null or longer than ``sample_chars`` characters. Where rows share a doc_id, one text stands for it. Without any the network stays untrained.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
     picked = F.broadcast(usable.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows))
-    rows = docs.select("doc_id", "text").where(F.length("text") <= sample_chars).join(picked, "doc_id").collect()
+    texts = docs.select("doc_id", "text").where(F.length("text") <= sample_chars).join(picked, "doc_id")
+    rows = texts.groupBy("doc_id", "quality").agg(F.min("text").alias("text")).collect()
     network = ByteNetwork()
     if rows:
         rows.sort()

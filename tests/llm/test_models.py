@@ -67,6 +67,14 @@ def test_quality_scores_cover_long_texts_and_do_not_depend_on_company():
     assert ((together >= 0) & (together <= 1)).all()
 
 
+def test_quality_sample_has_one_text_for_each_id(spark, monkeypatch):
+    learnt = []
+    monkeypatch.setattr(byte_cnn.ByteNetwork, "fit", lambda self, texts, labels: learnt.extend(zip(texts, labels.tolist(), strict=True)))
+    docs = spark.createDataFrame([(1, f"text {i}") for i in range(50)] + [(2, "other")], "doc_id long, text string")
+    byte_cnn.fit_quality(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int"))
+    assert learnt == [("text 0", 1.0), ("other", 0.0)]
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     truth = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}

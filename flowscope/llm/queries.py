@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowscope.llm import (
     adaptive_scan,
+    best_fit,
     bpe_prefix,
     byte_cnn,
     language_id,
@@ -92,6 +93,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0)
 
 
+def whole_document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into as few sequences of up to 2,048 tokens as possible, cutting only longer ones."""
+    documents = read_table(spark, data_dir, "documents")
+    return best_fit.pack_whole_documents(documents, tokenizer_file("word_bpe_49k.json"), end_id=0)
+
+
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode all documents, with digests of ids and decoded text."""
     return bpe_prefix.encode_and_decode(

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from flowscope.functions.schema import TARGET
 from flowscope.operators import quality as q
-from flowscope.sources.event_log import _exists
+from flowscope.sources.folders import path_exists
 from flowscope.sources.flow_csv import read_flow_csv
 
 SUMMARY_SCHEMA = "status string, output_path string, total_records bigint, total_features int, attacks bigint, benign bigint"
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, os.path.join(path, "_SUCCESS"))
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def summarize(spark: SparkSession, clean: DataFrame, status: str, output_path: str) -> DataFrame:

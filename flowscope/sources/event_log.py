@@ -1,22 +1,27 @@
-"""The security event log: an append-only Parquet table written in idempotent batches.
-
-Layout: ``<root>/batch=<batch_id>/event_date=<yyyy-mm-dd>/part-*.parquet``. A batch is
-written with overwrite into its own folder, so a retried or replayed batch replaces
-its own files instead of adding copies. Before writing, records whose id the log
-already holds (in any other batch, or in the seed table the log starts from) are
-dropped, so an event is never logged twice. Export state is not stored here: an event
-counts as exported when the export ledger holds its id.
+"""The security event log: a Parquet table that only ever grows, each event once.
+
+Layout: ``<root>/batch=<batch_id>/event_date=<yyyy-mm-dd>/part-*.parquet``. Nothing that is
+written is replaced: records whose id the log already holds (in any batch, or in the seed table the
+log starts from) are dropped before the rest is added. A retried or replayed batch therefore adds
+only what its first run did not finish, and two different inputs may share a batch id.
+
+Files are sorted by id. The search for known ids is limited to the range of the new ones, which
+Parquet's statistics turn into skipped files and row groups: new events at the end of the id range cost
+what they hold, not what the log holds. Export state is not stored here: an event counts as exported
+when the export ledger holds its id.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.functions.columns import utc_date
 from flowscope.operators.detect import EVENT_COLUMNS, empty_metrics
+from flowscope.sources.folders import path_exists
 
 EVENT_SCHEMA = (
     "id bigint, timestamp timestamp, client_ip string, event_type string, status_code int, "
@@ -25,12 +30,6 @@ EVENT_SCHEMA = (
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def conform_events(records: DataFrame) -> DataFrame:
     """Event columns in order with their types."""
     out = records.select(*EVENT_COLUMNS)
@@ -46,42 +45,39 @@ class EventLog:
         self.root = root
         self.seed = conform_events(seed) if seed is not None else None
 
-    def batches(self, exclude_batch: str | None = None) -> DataFrame | None:
-        if not _exists(self.spark, self.root):
+    def batches(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.root):
             return None
         # With its schema stated, a log without batches, or with an empty one, reads as no rows.
         schema = f"{EVENT_SCHEMA}, batch string, event_date date"
-        df = self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
-        if exclude_batch is not None:
-            df = df.where(F.col("batch") != F.lit(exclude_batch))
-        return df
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
 
-    def table(self, exclude_batch: str | None = None) -> DataFrame:
+    def table(self) -> DataFrame:
         """The current event table (seed plus batches), event columns only."""
-        parts = []
-        if self.seed is not None:
-            parts.append(self.seed)
-        b = self.batches(exclude_batch)
-        if b is not None:
-            parts.append(conform_events(b))
+        parts = [] if self.seed is None else [self.seed]
+        batches = self.batches()
+        if batches is not None:
+            parts.append(conform_events(batches))
         if not parts:
             return self.spark.createDataFrame([], EVENT_SCHEMA)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return reduce(DataFrame.unionByName, parts)
+
+    def known_ids(self, low: int, high: int) -> DataFrame:
+        """Ids that the log holds between two ids; files and row groups outside are not read."""
+        return self.table().where(F.col("id").between(low, high)).select("id")
 
     def append(self, records: DataFrame, batch_id: str) -> None:
-        """Append the records whose id the log lacks, as batch ``batch_id``.
+        """Add the records whose id the log lacks, in the folder of batch ``batch_id``.
 
-        Rerunning the same batch rewrites only that batch's folder, so it adds nothing.
-        A missing metric map is stored as an empty one; rows already in the log never change.
+        Offering the same records again adds nothing, under this or another batch id. Of records that share
+        an id, one is kept. A missing metric map is stored as an empty one; rows already in the log never change.
         Rows keep their input partitioning; each task writes the dates it holds, so a
         busy day never lands in one task.
         """
-        known = self.table(exclude_batch=batch_id).select("id")
-        fresh = conform_events(records).dropDuplicates(["id"]).join(known, on=["id"], how="left_anti")
+        low, high = records.agg(F.min("id"), F.max("id")).first()
+        if low is None:
+            return
+        fresh = conform_events(records).dropDuplicates(["id"]).join(self.known_ids(low, high), on=["id"], how="left_anti")
         fresh = fresh.withColumn("flow_metrics", F.coalesce("flow_metrics", empty_metrics()))
-        fresh = fresh.withColumn("event_date", utc_date("timestamp"))
-        target = os.path.join(self.root, f"batch={batch_id}")
-        fresh.write.mode("overwrite").partitionBy("event_date").parquet(target)
+        fresh = fresh.withColumn("event_date", utc_date("timestamp")).sortWithinPartitions("event_date", "id")
+        fresh.write.mode("append").partitionBy("event_date").parquet(os.path.join(self.root, f"batch={batch_id}"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from flowscope.operators import detect, events
@@ -56,6 +58,75 @@ def test_append_in_halves_equals_one_run(spark, scratch):
     assert key(one.table()) == key(two.table())
 
 
+def test_gateway_runs_on_two_halves_equal_one_run(spark, small_dir, scratch):
+    requests = read_table(spark, small_dir, "gateway_requests")
+    whole = event_jobs.gateway_event_log(spark, small_dir, log_root=os.path.join(scratch, "one"))
+    for half in (0, 1, 1):
+        halves = event_jobs.gateway_event_log(
+            spark, small_dir, log_root=os.path.join(scratch, "two"), requests=requests.where(F.col("request_id") % 2 == half)
+        )
+
+    def key(df):
+        return sorted(map(str, df.collect()))
+
+    assert key(halves) == key(whole)
+
+
+def test_only_ids_in_the_range_of_new_ones_are_read(spark, scratch):
+    log = EventLog(spark, os.path.join(scratch, "log"))
+    for start in (0, 100, 200):
+        log.append(made_up_events(spark, range(start, start + 10)), "b")
+    plan = log.known_ids(205, 230)._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(id,205)" in plan and "ReadSchema: struct<id:bigint>" in plan
+    assert sorted(r.id for r in log.known_ids(205, 230).collect()) == [205, 206, 207, 208, 209]
+    log.append(made_up_events(spark, []), "b")
+    assert log.table().count() == 30
+
+
+def exported(spark, ledger_path):
+    return sorted((r.id, r.batch_id) for r in read_ledger(spark, ledger_path).collect())
+
+
+def test_a_retried_export_keeps_its_rows(spark, scratch):
+    root = os.path.join(scratch, "exports")
+    ledger_path = os.path.join(root, "ledger")
+
+    def run(ids, **options):
+        return export_attack_events(spark, made_up_events(spark, ids), read_ledger(spark, ledger_path), root, ledger_path, **options)
+
+    run([1, 2], batch_id="b1")
+    again = run([1, 2, 3], batch_id="b1", now=T0 + dt.timedelta(days=400))
+    assert [r.id for r in again.rows.collect()] == [1, 2]
+    assert len([d for d in os.listdir(root) if d.startswith("export_date=")]) == 1
+    run([1, 2, 3], batch_id="b2")
+    assert exported(spark, ledger_path) == [(1, "b1"), (2, "b1"), (3, "b2")]
+
+
+def test_an_export_that_stops_halfway_is_finished_by_the_next(spark, scratch, monkeypatch):
+    root = os.path.join(scratch, "exports")
+    ledger_path = os.path.join(root, "ledger")
+
+    def run(ids, **options):
+        return export_attack_events(spark, made_up_events(spark, ids), read_ledger(spark, ledger_path), root, ledger_path, **options)
+
+    class StoppedError(Exception):
+        pass
+
+    def stop(*_):
+        raise StoppedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "csv", stop)
+        with pytest.raises(StoppedError):
+            run([1, 2], batch_id="b1")
+    # Another batch in between leaves the frozen events alone.
+    assert [r.id for r in run([1, 2, 3], batch_id="b2").rows.collect()] == [3]
+    finished = run([1, 2, 3, 4])
+    assert finished.batch_id == "b1" and [r.id for r in finished.rows.collect()] == [1, 2]
+    assert [r.id for r in run([1, 2, 3, 4]).rows.collect()] == [4]
+    assert [i for i, _ in exported(spark, ledger_path)] == [1, 2, 3, 4]
+
+
 def test_export_then_second_run_exports_nothing(spark, scratch):
     ev = made_up_events(spark, [1, 2, 3]).unionByName(made_up_events(spark, [4], attack=0))
     seed = spark.createDataFrame([(1, "old", T0)], "id bigint, batch_id string, exported_at timestamp")

@@ -2,8 +2,8 @@
 model, and turn capture files into scored flows, verdicts and logged security events.
 
 A deployed model is a saved MLlib ``PipelineModel`` (its feature list is the input
-columns of its assembler); its threshold and version come from the model registry
-table (``model_versions``), read afresh on every run.
+columns of its assembler). Its folder, threshold and version come together from one snapshot of the
+model registry, read afresh on every run.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.functions.joins import collect_small
 from flowscope.functions.schema import MODEL_FEATURES, SPLIT
 from flowscope.operators import packets as pk
 from flowscope.operators.detect import EVENT_COLUMNS, scored_request_events, verdict_columns
@@ -22,18 +21,21 @@ from flowscope.plans.training_jobs import frame
 from flowscope.session import scratch_path
 from flowscope.sources import captures as cap
 from flowscope.sources.event_log import EventLog
-from flowscope.sources.registry import read_registry
+from flowscope.sources.registry import DeployedModel, deployed_model, read_registry
 from flowscope.sources.tables import read_table
 
 
-def registry_entry(versions: DataFrame, version: int | None = None, alias: str = "champion") -> tuple[int, float | None, str]:
-    """(version, threshold, algorithm) of a given version, or of the one holding ``alias``."""
-    cond = F.col("model_version") == F.lit(version) if version is not None else F.col("alias") == F.lit(alias)
-    rows = collect_small(versions.where(cond).select("model_version", "threshold", "algorithm"))
-    if not rows:
-        raise LookupError(f"no registered model for {version if version is not None else alias!r}")
-    r = rows[0]
-    return int(r.model_version), r.threshold, r.algorithm
+API_EVENT_IDS = 1 << 61
+"""Events of direct requests take their ids from here on: far above those of the gateway, whatever it has logged."""
+
+
+def loaded_model(spark: SparkSession, data_dir: str, registry_root: str | None, version: int | None, model_path: str | None) -> tuple[PipelineModel, DeployedModel]:
+    """The champion, or a given version, with its pipeline: all from one snapshot of the registry, unless a path is given."""
+    deployed = deployed_model(read_registry(spark, data_dir, registry_root), version)
+    path = model_path or deployed.path
+    if path is None:
+        raise LookupError(f"the registry names no saved pipeline for version {deployed.version}")
+    return PipelineModel.load(path), deployed
 
 
 def score_aligned(aligned: DataFrame, model: PipelineModel, version: int, threshold: float | None, keep: list[str]) -> DataFrame:
@@ -56,22 +58,22 @@ def score_aligned(aligned: DataFrame, model: PipelineModel, version: int, thresh
 def score_flows(
     spark: SparkSession,
     data_dir: str,
-    model_path: str,
+    model_path: str | None = None,
     version: int | None = None,
     requests: DataFrame | None = None,
     registry_root: str | None = None,
 ) -> DataFrame:
     """Score every direct scoring request (a sparse feature map) with the champion model.
 
-    The champion is looked up in the registry written under ``registry_root``, if given.
+    Model, version and threshold come from the registry written under ``registry_root``, so that a release takes
+    effect with the next run. ``model_path`` names a pipeline that isn't in the registry.
 
     Columns: request_id, prediction, probability, model_version.
     """
-    model = PipelineModel.load(model_path)
-    ver, threshold, _ = registry_entry(read_registry(spark, data_dir, registry_root), version)
+    model, deployed = loaded_model(spark, data_dir, registry_root, version, model_path)
     reqs = requests if requests is not None else read_table(spark, data_dir, "predict_requests")
     aligned = align_features(reqs, features=model_features(model), map_col="features", keep=["request_id"])
-    return score_aligned(aligned, model, ver, threshold, ["request_id"]).drop("_raw_probability")
+    return score_aligned(aligned, model, deployed.version, deployed.threshold, ["request_id"]).drop("_raw_probability")
 
 
 def capture_events(scored: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def capture_events(scored: DataFrame) -> DataFrame:
 def detect_from_captures(
     spark: SparkSession,
     data_dir: str,
-    model_path: str,
+    model_path: str | None = None,
     version: int | None = None,
     log_root: str | None = None,
     batch_id: str = "captures",
@@ -109,19 +111,21 @@ def detect_from_captures(
 
     Returns the event records of this run's flows.
     """
-    model = PipelineModel.load(model_path)
-    ver, threshold, _ = registry_entry(read_registry(spark, data_dir, registry_root), version)
-    decoded = cap.decode_captures(read_table(spark, data_dir, "capture_files"))
-    frames = cap.frames_of(decoded)
+    model, deployed = loaded_model(spark, data_dir, registry_root, version, model_path)
+    folder = scratch_path(spark, "captures")
+    # Decoded once: flows and their start times both read the frames.
+    cap.decode_captures(read_table(spark, data_dir, "capture_files")).write.parquet(f"{folder}/frames")
+    frames = cap.frames_of(spark.read.parquet(f"{folder}/frames"))
     flows = pk.flow_features(frames, key="path")
     starts = frames.groupBy("path").agg(F.min("ts").alias("_first_ts"))
     keep = ["path", "Destination_Port", "Flow_Duration", "Total_Fwd_Packets", "Flow_Bytes_s"]
     base = flows.join(starts, on=["path"], how="inner")
     aligned = align_features(base, features=model_features(model), keep=["path", "_first_ts"])
     extras = base.select(*keep)
-    scored = score_aligned(aligned, model, ver, threshold, ["path", "_first_ts"]).join(extras, on=["path"], how="inner")
-    scored = scored.withColumn("_threshold", F.lit(threshold if threshold is not None else 0.5))
-    records = capture_events(scored)
+    scored = score_aligned(aligned, model, deployed.version, deployed.threshold, ["path", "_first_ts"]).join(extras, on=["path"], how="inner")
+    scored = scored.withColumn("_threshold", F.lit(deployed.threshold if deployed.threshold is not None else 0.5))
+    capture_events(scored).write.parquet(f"{folder}/events")
+    records = spark.read.parquet(f"{folder}/events")
     log = EventLog(spark, log_root or scratch_path(spark, "event-log"), seed=read_table(spark, data_dir, "security_events"))
     log.append(records, batch_id)
     return log.table().join(records.select("id"), on=["id"], how="left_semi")
@@ -137,8 +141,8 @@ def log_api_requests(
 ) -> DataFrame:
     """Score direct requests with a detector trained on the flow table and log each as an event.
 
-    Events get the ids after the stored ``security_events``, in the order of the request ids, which
-    must not be negative. An event's id follows from its request alone, so a second run adds nothing.
+    An event's id is ``API_EVENT_IDS`` plus its request's id, which must not be negative. It follows from the
+    request alone, so a second run adds nothing, however much the log has grown in between.
     Returns the logged events with their request ids.
     """
     f, feats = frame(spark, data_dir)
@@ -157,10 +161,9 @@ def log_api_requests(
     scored = preds.select("_sent.*", score.alias("probability"), (score >= F.lit(threshold)).cast("int").alias("prediction"))
 
     stored = read_table(spark, data_dir, "security_events")
-    first_id = stored.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).collect()[0][0]
-    records = scored_request_events(scored).withColumn("id", F.col("id") + F.lit(first_id))
+    records = scored_request_events(scored).withColumn("id", F.col("id") + F.lit(API_EVENT_IDS))
     log = EventLog(spark, log_root or scratch_path(spark, "event-log"), seed=stored)
     log.append(records, batch_id)
-    ids = requests.select((F.col("request_id") + F.lit(first_id)).alias("id"))
+    ids = requests.select((F.col("request_id") + F.lit(API_EVENT_IDS)).alias("id"))
     logged = log.table().join(ids, on=["id"], how="left_semi")
-    return logged.select((F.col("id") - F.lit(first_id)).alias("request_id"), *[c for c in EVENT_COLUMNS if c != "headers"])
+    return logged.select((F.col("id") - F.lit(API_EVENT_IDS)).alias("request_id"), *[c for c in EVENT_COLUMNS if c != "headers"])

@@ -13,20 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowscope.session import scratch_path
 from flowscope.sources.event_log import EventLog
+from flowscope.sources.registry import read_registry
 from flowscope.sources.tables import read_table, table_path
 from flowscope.streaming.detect import run_detection
 from flowscope.streaming.flows import run_flow_features
 from flowscope.streaming.kpis import run_hourly_counts
 
 
-def stream_detect(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
-    """Gateway requests streamed into security events, following registry changes per batch."""
+def stream_detect(spark: SparkSession, data_dir: str, state_root: str | None = None, registry_root: str | None = None) -> DataFrame:
+    """Gateway requests streamed into security events.
+
+    Each micro-batch reads the registry anew, from the snapshots under ``registry_root`` if there are any, so
+    that a release counts from the next batch on.
+    """
     root = state_root or scratch_path(spark, "stream-detect")
     log = EventLog(spark, os.path.join(root, "events"), seed=read_table(spark, data_dir, "security_events"))
     return run_detection(
         spark,
         table_path(data_dir, "gateway_requests"),
-        table_path(data_dir, "model_versions"),
+        lambda session: read_registry(session, data_dir, registry_root),
         log,
         root,
     )

@@ -3,31 +3,33 @@
 A change writes the whole registry, one row per version, into a new folder
 ``<root>/snapshot=<number>``. Readers take the newest folder whose write completed, so a run
 that dies halfway leaves the registry as it was.
+
+A snapshot may also name the folder of each version's saved pipeline (``model_path``). Version, threshold and
+pipeline then change together, in one write, and a reader never mixes those of two models.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flowscope.functions.joins import collect_small
+from flowscope.sources.folders import named_parts
 from flowscope.sources.tables import read_table
 
 REGISTRY_TABLE = "model_versions"
+MODEL_PATH = "model_path"
 _PREFIX = "snapshot="
 
 
 def _snapshots(spark: SparkSession, root: str) -> tuple[list[int], list[int]]:
     """Numbers of all snapshot folders and of the completed ones."""
-    sc = spark.sparkContext
-    path = sc._jvm.org.apache.hadoop.fs.Path(root)
-    files = path.getFileSystem(sc._jsc.hadoopConfiguration())
-    if not files.exists(path):
-        return [], []
-    names = [status.getPath().getName() for status in files.listStatus(path)]
-    started = sorted(int(n.removeprefix(_PREFIX)) for n in names if n.startswith(_PREFIX))
-    done = [n for n in started if files.exists(sc._jvm.org.apache.hadoop.fs.Path(f"{root}/{_PREFIX}{n}/_SUCCESS"))]
-    return started, done
+    parts = {int(number): done for number, done in named_parts(spark, root, _PREFIX).items()}
+    return sorted(parts), sorted(number for number, done in parts.items() if done)
 
 
 def read_registry(spark: SparkSession, data_dir: str, registry_root: str | None = None) -> DataFrame:
@@ -45,3 +47,31 @@ def write_registry(registry: DataFrame, registry_root: str) -> DataFrame:
     target = os.path.join(registry_root, f"{_PREFIX}{started[-1] + 1 if started else 1}")
     registry.coalesce(1).write.parquet(target)
     return spark.read.parquet(target)
+
+
+@dataclass(frozen=True)
+class DeployedModel:
+    """What scoring needs to know of one registered version."""
+
+    version: int
+    algorithm: str
+    threshold: float | None
+    path: str | None
+
+
+def deployed_model(registry: DataFrame, version: int | None = None, alias: str = "champion") -> DeployedModel:
+    """A given version, or the one that holds ``alias``."""
+    wanted = F.col("model_version") == version if version is not None else F.col("alias") == alias
+    path = F.col(MODEL_PATH) if MODEL_PATH in registry.columns else F.lit(None).cast("string")
+    rows = collect_small(registry.where(wanted).select("model_version", "algorithm", "threshold", path.alias("path")))
+    if not rows:
+        raise LookupError(f"no registered model for {version if version is not None else alias!r}")
+    return DeployedModel(*rows[0])
+
+
+def attach_models(registry: DataFrame, paths: Mapping[int, str], registry_root: str) -> DataFrame:
+    """Write the next snapshot with the folders of these versions' saved pipelines; others keep theirs."""
+    known = F.col(MODEL_PATH) if MODEL_PATH in registry.columns else F.lit(None).cast("string")
+    for version, path in paths.items():
+        known = F.when(F.col("model_version") == version, F.lit(path)).otherwise(known)
+    return write_registry(registry.withColumn(MODEL_PATH, known), registry_root)

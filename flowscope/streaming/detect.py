@@ -2,14 +2,14 @@
 
 Every micro-batch re-reads the model registry, so a changed threshold or a new
 champion applies from the next batch without a restart. The batch's event records are
-appended to the event log as batch ``stream-<epoch>``: a replayed epoch rewrites its own
-folder and ids already logged are skipped, so a restart from the checkpoint neither
-loses nor doubles an event.
+appended to the event log as batch ``stream-<epoch>``: ids already logged are skipped, so a
+replayed epoch or a restart from the checkpoint neither loses nor doubles an event.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,16 +21,16 @@ from flowscope.sources.tables import read_stream
 def start_detection(
     spark: SparkSession,
     requests: DataFrame,
-    registry_path: str,
+    read_versions: Callable[[SparkSession], DataFrame],
     log: EventLog,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ):
-    """Start the streaming query; returns the ``StreamingQuery``."""
+    """Start the streaming query; ``read_versions`` gives the registry as it is at each micro-batch."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        versions = batch.sparkSession.read.parquet(registry_path)
+        versions = read_versions(batch.sparkSession)
         log.append(security_event_records(batch, versions), f"stream-{epoch_id}")
 
     writer = requests.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -49,7 +49,7 @@ def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 def run_detection(
     spark: SparkSession,
     requests_path: str,
-    registry_path: str,
+    read_versions: Callable[[SparkSession], DataFrame],
     log: EventLog,
     state_root: str,
     max_files_per_trigger: int | None = None,
@@ -58,7 +58,7 @@ def run_detection(
     query = start_detection(
         spark,
         request_stream(spark, requests_path, max_files_per_trigger),
-        registry_path,
+        read_versions,
         log,
         os.path.join(state_root, "checkpoint"),
     )

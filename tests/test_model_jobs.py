@@ -8,12 +8,15 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from flowscope.functions.schema import MODEL_FEATURES
 from flowscope.operators import drift as dr
+from flowscope.operators.assessment import apply_decision
 from flowscope.operators.features import align_features
-from flowscope.operators.training import TRAINERS, TUNING, tune_classifier
+from flowscope.operators.training import TRAINERS, TUNING, fit_classifier, tune_classifier
 from flowscope.plans import drift_jobs, flow_reports, retrain, serving, training_jobs
 from flowscope.plans.training_jobs import DEFAULT_SPACE
-from flowscope.sources.registry import read_registry, write_registry
+from flowscope.sources.event_log import EventLog
+from flowscope.sources.registry import attach_models, read_registry, write_registry
 from flowscope.sources.tables import read_table
 
 
@@ -47,6 +50,9 @@ def test_api_requests_are_logged_once(spark, small_dir, scratch):
     first = run()
     requests = {r.request_id: r for r in read_table(spark, small_dir, "predict_requests").collect()}
     assert set(first) == set(requests) and run() == first
+    # The log grows in between.
+    EventLog(spark, scratch).append(stored.limit(1).withColumn("id", F.lit(10**12)), "gateway")
+    assert run() == first
     assert not {r.id for r in first.values()} & {r.id for r in stored.collect()}
     for key, event in first.items():
         sent = requests[key]
@@ -57,6 +63,37 @@ def test_api_requests_are_logged_once(spark, small_dir, scratch):
     assert min(attacks, default=1) >= max(benign, default=0)
 
 
+def test_scoring_follows_a_release_without_a_path(spark, small_dir, scratch):
+    rows, feats = training_jobs.frame(spark, small_dir)
+    feats = [c for c in feats if c in MODEL_FEATURES]
+    fit_classifier(rows, feats, TRAINERS["decision_tree"], params={"max_depth": 3}, model_path=f"{scratch}/old")
+    fit_classifier(rows, feats[:20], TRAINERS["decision_tree"], params={"max_depth": 2}, model_path=f"{scratch}/new")
+    root = f"{scratch}/registry"
+    stored = read_table(spark, small_dir, "model_versions")
+    with pytest.raises(LookupError, match="no saved pipeline"):
+        serving.score_flows(spark, small_dir, registry_root=root)
+    registry = attach_models(stored, {3: f"{scratch}/old", 5: f"{scratch}/new"}, root)
+
+    def scores(path=None):
+        found = serving.score_flows(spark, small_dir, registry_root=None if path else root, model_path=path, version=None)
+        return {r.request_id: (r.probability, r.model_version) for r in found.collect()}
+
+    before = scores()
+    assert {v for _, v in before.values()} == {3} and len(before) == read_table(spark, small_dir, "predict_requests").count()
+    assert before == scores(f"{scratch}/old")
+    write_registry(apply_decision(registry, 3, 5, 5), root)
+    after = scores()
+    assert {v for _, v in after.values()} == {5}
+    assert {k: p for k, (p, _) in after.items()} == {k: p for k, (p, _) in scores(f"{scratch}/new").items()}
+
+    # Captures are scored by the same model, and logged once.
+    run = lambda: serving.detect_from_captures(spark, small_dir, registry_root=root, log_root=f"{scratch}/log")
+    events = {r.id: r for r in run().collect()}
+    assert events and {r.event_type for r in events.values()} <= {"MALICIOUS_FLOW", "BENIGN"}
+    assert all((r.is_attack == 1) == (r.event_type == "MALICIOUS_FLOW") for r in events.values())
+    assert {r.id: r for r in run().collect()} == events
+
+
 def test_unseen_families_count_all_their_flows(spark, small_dir):
     rows = training_jobs.unseen_family_benchmark(spark, small_dir, trainer="decision_tree").collect()
     flows = {r.Label: r["count"] for r in flow_reports.feature_matrix(spark, small_dir).groupBy("Label").count().collect()}

@@ -8,8 +8,7 @@ import pytest
 
 from flowscope.operators import assessment as am
 from flowscope.plans import model_reports as mr
-from flowscope.plans.serving import registry_entry
-from flowscope.sources.registry import read_registry
+from flowscope.sources.registry import deployed_model, read_registry
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -56,7 +55,7 @@ def test_release_moves_the_champion_once(spark, small_dir, scratch):
     assert not any(r.alias == "challenger" for r in after.values())
     assert {v: r[:-2] + r[-1:] for v, r in after.items()} == {v: r[:-2] + r[-1:] for v, r in before.items()}
     assert run() == after and spark.read.parquet(decisions).count() == 1
-    assert registry_entry(read_registry(spark, small_dir, root))[0] == champions[0]
+    assert deployed_model(read_registry(spark, small_dir, root)).version == champions[0]
 
 
 @pytest.mark.parametrize(

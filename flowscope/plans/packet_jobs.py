@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowscope.operators import packets as pk
 from flowscope.session import scratch_path
 from flowscope.sources import captures as cap
+from flowscope.sources.capture_ranges import RANGE_BYTES, decode_capture_files
 from flowscope.sources.tables import read_table
 
 
@@ -36,3 +37,8 @@ def read_captures(spark: SparkSession, data_dir: str, output: str | None = None)
     stored = spark.read.parquet(os.path.join(root, "decoded"))
     cap.rejections_of(stored).write.mode("overwrite").parquet(os.path.join(root, "rejected"))
     return cap.frames_of(stored)
+
+
+def read_capture_folder(spark: SparkSession, folder: str, pattern: str = "*", range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Frames of all capture files in a folder tree, large ones decoded in byte ranges by many tasks."""
+    return cap.frames_of(decode_capture_files(spark, folder, pattern, range_bytes))

@@ -1,9 +1,8 @@
 """Capture files (classic pcap) decoded into one row per frame, on the executors.
 
 Input is a table in Spark's ``binaryFile`` layout (path, modification_time, length,
-content), e.g. ``spark.read.format("binaryFile").load(dir)``. A capture cannot be split,
-so parallelism comes from rotated files: each task decodes the files of its partition
-with ``mapInArrow``. Only the fixed headers the flow features need are read: record
+content), e.g. ``spark.read.format("binaryFile").load(dir)``. Each task decodes the files of its
+partition with ``mapInArrow``. A file of many megabytes is better read in parts, see ``capture_ranges``. Only the fixed headers the flow features need are read: record
 time and captured length, the IPv4 protocol byte, the TCP or UDP destination port and
 the TCP flags byte.
 """
@@ -12,8 +11,8 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
-from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,21 +37,6 @@ DECODED_SCHEMA = (
 FRAME_COLUMNS = ["path", "frame_no", "ts", "length", "protocol", "dst_port", "tcp_flags"]
 
 
-def _ip_fields(frame: bytes, offset: int) -> tuple[int | None, int | None, int | None]:
-    """(protocol, dst_port, tcp_flags) of an IPv4 packet starting at ``offset``."""
-    if len(frame) < offset + 20 or frame[offset] >> 4 != 4:
-        return None, None, None
-    ihl = (frame[offset] & 0x0F) * 4
-    proto = frame[offset + 9]
-    l4 = offset + ihl
-    port = flags = None
-    if proto in (IPPROTO_TCP, IPPROTO_UDP) and len(frame) >= l4 + 4:
-        port = int.from_bytes(frame[l4 + 2 : l4 + 4], "big")
-    if proto == IPPROTO_TCP and len(frame) >= l4 + 14:
-        flags = frame[l4 + 13]
-    return proto, port, flags
-
-
 def pcap_layout(content: bytes) -> tuple[str, int, str | None]:
     """Byte order and link type of a capture file, and the reason it is rejected, if it is."""
     if len(content) < GLOBAL_HEADER_BYTES:
@@ -65,70 +49,94 @@ def pcap_layout(content: bytes) -> tuple[str, int, str | None]:
     return order, link, None if known else f"unsupported link type {link}"
 
 
-def pcap_frames(content: bytes, order: str, link: int) -> Iterator[tuple]:
-    """(frame_no, ts_micros, length, protocol, dst_port, tcp_flags) of each frame, one at a time."""
-    rec = struct.Struct(order + "IIII")
-    pos = GLOBAL_HEADER_BYTES
-    frame_no = 0
-    while pos + RECORD_HEADER_BYTES <= len(content):
-        sec, usec, incl, _orig = rec.unpack_from(content, pos)
-        start = pos + RECORD_HEADER_BYTES
-        pos = start + incl
-        if pos > len(content):
+def record_starts(data: bytes, order: str, at: int, end: int) -> tuple[list[int], int]:
+    """Where the whole records begin that begin in ``data[at:end]``, and where the next one does."""
+    captured = struct.Struct(order + "I").unpack_from
+    starts = []
+    while at < end and at + RECORD_HEADER_BYTES <= len(data):
+        following = at + RECORD_HEADER_BYTES + captured(data, at + 8)[0]
+        if following > len(data):
             break
-        frame = content[start:pos]
-        frame_no += 1
-        proto = port = flags = None
-        if link == LINKTYPE_RAW_IPV4:
-            proto, port, flags = _ip_fields(frame, 0)
-        elif len(frame) >= 14:
-            etype = int.from_bytes(frame[12:14], "big")
-            off = 14
-            if etype == ETHERTYPE_VLAN and len(frame) >= 18:
-                etype = int.from_bytes(frame[16:18], "big")
-                off = 18
-            if etype == ETHERTYPE_IPV4:
-                proto, port, flags = _ip_fields(frame, off)
-        yield frame_no, sec * 1_000_000 + usec, incl, proto, port, flags
+        starts.append(at)
+        at = following
+    return starts, at
+
+
+def frame_columns(data: bytes, starts: np.ndarray, order: str, link: int) -> dict[str, pa.Array]:
+    """ts, length, protocol, dst_port and tcp_flags of the records at ``starts``, all read at once."""
+    flat = np.frombuffer(data, np.uint8)
+    headers = flat[starts[:, None] + np.arange(RECORD_HEADER_BYTES)].view(order + "u4").astype(np.int64)
+    length, frame = headers[:, 2], starts + RECORD_HEADER_BYTES
+
+    def byte(at: np.ndarray) -> np.ndarray:
+        """The frame's byte at this position, 0 where the frame is shorter."""
+        return np.where(at < length, flat[np.minimum(frame + at, len(flat) - 1)], 0).astype(np.int64)
+
+    def pair(at: np.ndarray) -> np.ndarray:
+        return byte(at) << 8 | byte(at + 1)
+
+    packet, is_ip = np.zeros_like(length), np.ones(len(length), bool)
+    if link == LINKTYPE_ETHERNET:
+        tagged = (pair(packet + 12) == ETHERTYPE_VLAN) & (length >= 18)
+        packet = np.where(tagged, 18, 14)
+        is_ip = pair(packet - 2) == ETHERTYPE_IPV4
+    is_ip &= (length >= packet + 20) & (byte(packet) >> 4 == 4)
+    protocol = byte(packet + 9)
+    segment = packet + (byte(packet) & 0x0F) * 4
+    is_tcp = is_ip & (protocol == IPPROTO_TCP)
+    has_port = (is_tcp | is_ip & (protocol == IPPROTO_UDP)) & (length >= segment + 4)
+    small = pa.int32()
+    return {
+        "ts": pa.array(headers[:, 0] * 1_000_000 + headers[:, 1]).cast(pa.timestamp("us", tz="UTC")),
+        "length": pa.array(length, small),
+        "protocol": pa.array(protocol, small, mask=~is_ip),
+        "dst_port": pa.array(pair(segment + 2), small, mask=~has_port),
+        "tcp_flags": pa.array(byte(segment + 13), small, mask=~(is_tcp & (length >= segment + 14))),
+    }
 
 
 def decode_pcap(content: bytes) -> tuple[list[tuple], str | None]:
-    """All frames of one small capture file, or a reason the file is rejected. A cut-off final
-    record is dropped."""
+    """(frame_no, ts_micros, length, protocol, dst_port, tcp_flags) of all frames of one small capture file, or
+    a reason the file is rejected. A cut-off final record is dropped."""
     order, link, reason = pcap_layout(content)
-    return ([] if reason else list(pcap_frames(content, order, link))), reason
+    starts = [] if reason else record_starts(content, order, GLOBAL_HEADER_BYTES, len(content))[0]
+    if not starts:
+        return [], reason
+    columns = frame_columns(content, np.array(starts), order, link)
+    columns["ts"] = columns["ts"].cast(pa.int64())
+    return list(zip(range(1, len(starts) + 1), *(c.to_pylist() for c in columns.values()), strict=True)), None
+
+
+def frame_batches(path: str, data: bytes, starts: list[int], order: str, link: int, first_no: int) -> Iterator[pa.RecordBatch]:
+    """Decoded records as rows of ``DECODED_SCHEMA``, at most ``BATCH_FRAMES`` at a time."""
+    for at in range(0, len(starts), BATCH_FRAMES):
+        part = np.array(starts[at : at + BATCH_FRAMES])
+        columns = {
+            "path": pa.array([path]).take(pa.array(np.zeros(len(part), np.int64))),
+            "frame_no": pa.array(np.arange(len(part)) + first_no + at),
+            **frame_columns(data, part, order, link),
+            "reject_reason": pa.nulls(len(part), pa.string()),
+        }
+        yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+
+def rejection_batch(path: str, reason: str) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.timestamp("us", tz="UTC"), *[pa.int32()] * 4]
+    columns = [pa.array([path]), *(pa.nulls(1, kind) for kind in kinds), pa.array([reason])]
+    return pa.RecordBatch.from_arrays(columns, [*FRAME_COLUMNS, "reject_reason"])
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Decode file by file; no output batch holds more than ``BATCH_FRAMES`` frames."""
-    schema = pa.schema(
-        [
-            ("path", pa.string()),
-            ("frame_no", pa.int64()),
-            ("ts", pa.timestamp("us", tz="UTC")),
-            ("length", pa.int32()),
-            ("protocol", pa.int32()),
-            ("dst_port", pa.int32()),
-            ("tcp_flags", pa.int32()),
-            ("reject_reason", pa.string()),
-        ]
-    )
-
-    def rows() -> Iterator[tuple]:
-        for batch in batches:
-            for path, stored in zip(batch.column("path"), batch.column("content")):
-                content = stored.as_py() or b""
-                order, link, reason = pcap_layout(content)
-                if reason is not None:
-                    yield path.as_py(), None, None, None, None, None, None, reason
-                    continue
-                name = path.as_py()
-                for frame in pcap_frames(content, order, link):
-                    yield name, *frame, None
-
-    decoded = rows()
-    while part := list(islice(decoded, BATCH_FRAMES)):
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), schema)], schema=schema)
+    """Decode file by file."""
+    for batch in batches:
+        for path, stored in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
+            content = stored.as_py() or b""
+            order, link, reason = pcap_layout(content)
+            if reason is not None:
+                yield rejection_batch(path, reason)
+                continue
+            starts, _ = record_starts(content, order, GLOBAL_HEADER_BYTES, len(content))
+            yield from frame_batches(path, content, starts, order, link, 1)
 
 
 def decode_captures(files: DataFrame) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import struct
+from pathlib import Path
 
 import pytest
 
 from flowscope.operators import packets as pk
 from flowscope.sources import captures as cap
+from flowscope.sources.capture_ranges import decode_capture_files
 
 T0 = dt.datetime(2026, 11, 2, 0, 0, 0)
 
@@ -141,3 +144,25 @@ def test_previous_value_equals_lag_across_ranges(spark):
         return (r.cap, r.seq, r.v is None, r.v or 0.0, r.prev is None, r.prev or 0.0)
 
     assert sorted(got.collect(), key=key) == sorted(want.collect(), key=key)
+
+
+@pytest.mark.parametrize("range_bytes", [700, 5_000, 1 << 26])
+def test_ranges_of_any_size_give_the_same_frames(spark, scratch, range_bytes):
+    """Made-up captures: both byte orders, frames full of bytes that look like record headers, a frame longer than
+    many ranges, a cut-off record, a header alone, another format and an empty file."""
+    rnd = random.Random(9)
+    lookalike = struct.pack("<IIII", 5, 7, 16, 16)
+    records = [(i, i % 999, eth(ipv4(6, tcp(443, i % 64)) + lookalike * rnd.randint(0, 6))) for i in range(300)]
+    records.insert(150, (150, 1, eth(ipv4(17, udp(53)) + lookalike * 400)))
+    contents = {
+        "little.pcap": pcap("<", 1, records), "big.pcap": pcap(">", 1, records[100:], cut=3), "header.pcap": pcap("<", 101, []),
+        "other.pcap": b"\x0a\x0d\x0d\x0a" + b"\x00" * 900, "empty.pcap": b"", "one.pcap": pcap("<", 101, [(1, 2, ipv4(1, b"1234"))]),
+    }
+    for name, content in contents.items():
+        (Path(scratch) / name).write_bytes(content)
+    decoded = decode_capture_files(spark, scratch, range_bytes=range_bytes).collect()
+    for name, content in contents.items():
+        own = sorted((r for r in decoded if r.path.endswith("/" + name)), key=lambda r: r.frame_no or 0)
+        frames_, reason = cap.decode_pcap(content) if content else ([], None)
+        assert [r.reject_reason for r in own if r.reject_reason] == ([reason] if reason else [])
+        assert [(r.frame_no, r.length, r.protocol, r.dst_port, r.tcp_flags) for r in own if r.frame_no] == [(f[0], *f[2:]) for f in frames_], name

@@ -1,7 +1,7 @@
 """Feature scalers whose statistics come from training rows only.
 
-Statistics are one grouped aggregation per feature (position or column) over the
-training rows; only those fitted numbers reach the driver. Applying a scaler is a
+Means, deviations and ranges come from one aggregate over whole vectors, which tasks merge. Quartiles need
+the values one by one, grouped by feature. Only the fitted numbers reach the driver. Applying a scaler is a
 projection. Two forms are offered: over the ``features`` vector column of a feature
 matrix, and as an MLlib ``Estimator`` over flat columns for use inside a ``Pipeline``
 (saved and loaded with the pipeline).
@@ -9,9 +9,12 @@ matrix, and as an MLlib ``Estimator`` over flat columns for use inside a ``Pipel
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param.shared import HasInputCols, Param, Params, TypeConverters
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,19 +23,24 @@ from flowscope.functions.joins import collect_small
 from flowscope.functions.ranking import exact_percentiles, log_bucket
 from flowscope.functions.schema import SPLIT
 
-METHODS = ("standard", "minmax", "robust", "robust_approx")
+MOMENTS = ("standard", "minmax")
+METHODS = (*MOMENTS, "robust", "robust_approx")
 APPROX_ACCURACY = 10_000  # rank error at most n / accuracy
 
 
-def _stat_aggs(method: str, value: Column) -> list[Column]:
+def fit_moments(rows: DataFrame, vector: Column, method: str) -> list[tuple[float, float]]:
+    """Fitted (center, spread) per position of ``vector`` (an array of doubles without nulls); a zero spread counts 1."""
+    wanted = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(array_to_vector(vector))
+    found = rows.where(vector.isNotNull()).select(wanted.alias("s")).first().s
+    count = found["count"]
+    if not count:
+        return []
     if method == "standard":
-        return [F.avg(value).alias("center"), F.stddev_pop(value).alias("spread")]
-    if method == "minmax":
-        return [F.min(value).alias("center"), (F.max(value) - F.min(value)).alias("spread")]
-    if method == "robust_approx":
-        q = F.percentile_approx(value, [0.25, 0.5, 0.75], APPROX_ACCURACY)
-        return [q.getItem(1).alias("center"), (q.getItem(2) - q.getItem(0)).alias("spread")]
-    raise ValueError(f"unknown scaler {method!r}; expected one of {METHODS}")
+        # The summary's variance is that of a sample.
+        center, spread = found.mean.toArray(), np.sqrt(found.variance.toArray() * (count - 1) / count)
+    else:
+        center, spread = found.min.toArray(), found.max.toArray() - found.min.toArray()
+    return [(float(c), float(s) or 1.0) for c, s in zip(center, spread, strict=True)]
 
 
 def fit_long(long: DataFrame, key: str, method: str) -> dict:
@@ -40,8 +48,11 @@ def fit_long(long: DataFrame, key: str, method: str) -> dict:
     if method == "robust":
         pct = exact_percentiles(long, [key], "value", {"q25": 25.0, "q50": 50.0, "q75": 75.0}, bucket=log_bucket("value"))
         stats = pct.select(key, F.col("q50").alias("center"), (F.col("q75") - F.col("q25")).alias("spread"))
+    elif method == "robust_approx":
+        q = F.percentile_approx("value", [0.25, 0.5, 0.75], APPROX_ACCURACY)
+        stats = long.groupBy(key).agg(q.getItem(1).alias("center"), (q.getItem(2) - q.getItem(0)).alias("spread"))
     else:
-        stats = long.groupBy(key).agg(*_stat_aggs(method, F.col("value")))
+        raise ValueError(f"unknown scaler {method!r}; expected one of {METHODS}")
     out = {}
     for r in collect_small(stats):
         spread = r.spread if r.spread not in (None, 0.0) else 1.0
@@ -52,6 +63,9 @@ def fit_long(long: DataFrame, key: str, method: str) -> dict:
 def fit_vector_scaler(df: DataFrame, method: str, vector_col: str = "features", train_filter: Column | None = None) -> tuple[list[float], list[float]]:
     """Per-position (centers, spreads) of ``vector_col`` over training rows."""
     rows = df.where(train_filter if train_filter is not None else F.col(SPLIT) == "train")
+    if method in MOMENTS:
+        stats = fit_moments(rows, F.col(vector_col).cast("array<double>"), method)
+        return [center for center, _ in stats], [spread for _, spread in stats]
     long = rows.select(F.posexplode(vector_col).alias("pos", "value")).withColumn("value", F.col("value").cast("double"))
     stats = fit_long(long, "pos", method)
     width = max(stats) + 1 if stats else 0
@@ -101,8 +115,11 @@ class ColumnScaler(Estimator, _ScalerParams, DefaultParamsReadable, DefaultParam
     def _fit(self, dataset: DataFrame) -> "ColumnScalerModel":
         cols = self.getInputCols()
         method = self.getOrDefault(self.method)
-        long = dataset.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "column", "value")
-        stats = fit_long(long, "column", method)
+        values = [F.col(c).cast("double").alias(c) for c in cols]
+        if method in MOMENTS:
+            stats = dict(zip(cols, fit_moments(dataset, F.array(*values), method), strict=False))
+        else:
+            stats = fit_long(dataset.select(*values).unpivot([], cols, "column", "value"), "column", method)
         centers = [stats.get(c, (0.0, 1.0))[0] for c in cols]
         spreads = [stats.get(c, (0.0, 1.0))[1] for c in cols]
         model = ColumnScalerModel(inputCols=cols, centers=centers, spreads=spreads)

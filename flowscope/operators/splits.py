@@ -1,25 +1,27 @@
 """Reproducible, exactly sized splits and samples of a flow table.
 
 Rows are ordered inside each stratum by a seeded hash of their content, and a row's
-split follows from its exact position in that order and per-stratum quotas. The
-positions are computed with bucketed running totals (hash prefix buckets, a prefix sum
-over the bucket totals, a window inside each bucket), so a stratum that holds most
-rows never lands in one task, and the result does not depend on partitioning.
+split follows from its exact position in that order and per-stratum quotas. A histogram of hash
+prefixes shows in which bucket each quota ends. All other rows know their split from their bucket alone and are
+neither shuffled nor sorted; only the rows of these few buckets are ranked. The result does not depend
+on partitioning.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowscope.functions.joins import collect_small, join_bounded
+from flowscope.functions.joins import collect_small
 from flowscope.functions.schema import LABEL, SPLIT, TARGET
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
-# Rows per bucket the position scan aims for; buckets are hash prefixes.
+# Rows per bucket that the histogram aims for; buckets are hash prefixes.
 ROWS_PER_BUCKET = 200_000
+LEAST_BUCKET_BITS = 8
 
 
 def largest_remainder(total: int, sizes: dict, grand: int) -> dict:
@@ -35,35 +37,47 @@ def largest_remainder(total: int, sizes: dict, grand: int) -> dict:
     return quota
 
 
-def seeded_positions(
-    df: DataFrame,
-    strata: list[str],
-    seed: int,
-    content: list[str] | None = None,
-    rows: int | None = None,
-    strata_count: int | None = None,
-) -> DataFrame:
-    """Add ``_pos``: the row's 0-based position inside its stratum, ordered by a seeded content hash.
+def passed_cuts(df: DataFrame, stratum: str, cuts: dict, seed: int, rows: int, content: list[str] | None = None) -> DataFrame:
+    """Add ``_passed``: how many of its stratum's cuts lie at or before a row's position.
 
-    ``rows`` is the table's row count and ``strata_count`` its number of strata, when the
-    caller knows them; they size the buckets and bound the offsets table.
+    Positions count from 0 in the order of a seeded hash of ``content`` (all columns by default). ``cuts`` holds
+    equally many positions for each value of ``stratum``; ``rows`` is the table's row count and sizes the buckets.
     """
-    cols = content or df.columns
-    h1 = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    h2 = F.hash(F.lit(seed + 1), *[F.col(c) for c in cols])
-    keyed = df.withColumn("_h1", h1).withColumn("_h2", h2)
-    n = rows if rows is not None else keyed.count()
-    bits = max(4, min(24, math.ceil(math.log2(max(n, 1) / ROWS_PER_BUCKET + 1))))
+    cols = [F.col(c) for c in content or df.columns]
+    bits = max(LEAST_BUCKET_BITS, min(24, math.ceil(math.log2(max(rows, 1) / ROWS_PER_BUCKET + 1))))
+    keyed = df.withColumns({"_h1": F.xxhash64(F.lit(seed), *cols), "_h2": F.hash(F.lit(seed + 1), *cols)})
     # An arithmetic shift keeps the signed hash order, so buckets are hash-order prefixes.
     keyed = keyed.withColumn("_b", F.shiftright(F.col("_h1"), 64 - bits))
-    totals = keyed.groupBy(*strata, "_b").agg(F.count(F.lit(1)).alias("_t"))
-    w = Window.partitionBy(*strata).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*strata, "_b", F.coalesce(F.sum("_t").over(w), F.lit(0)).alias("_off"))
-    # One offsets row per (stratum, bucket): the bound is the stratum count times 2**bits.
-    bound = strata_count * (1 << bits) if strata_count is not None else n
-    joined = join_bounded(keyed, offsets, on=[*strata, "_b"], row_bound=bound, how="inner")
-    w_in = Window.partitionBy(*strata, "_b").orderBy("_h1", "_h2")
-    return joined.withColumn("_pos", F.col("_off") + F.row_number().over(w_in) - F.lit(1)).drop("_h1", "_h2", "_b", "_off")
+    totals = keyed.groupBy(stratum, "_b").agg(F.count(F.lit(1)).alias("_t"))
+    earlier = Window.partitionBy(stratum).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.withColumn("_off", F.coalesce(F.sum("_t").over(earlier), F.lit(0)))
+
+    def by_stratum(values: dict) -> Column:
+        chosen = F.lit(None).cast("long")
+        for key, value in values.items():
+            chosen = F.when(F.col(stratum).eqNullSafe(F.lit(key)), F.lit(value)).otherwise(chosen)
+        return chosen
+
+    count = len(next(iter(cuts.values()), []))
+    places = [by_stratum({key: own[i] for key, own in cuts.items()}) for i in range(count)]
+    # The bucket with the last row before each cut, and the rows before that bucket.
+    ends = before.groupBy(stratum).agg(*[F.max(F.when(F.col("_off") < p, F.struct("_b", "_off"))).alias(f"_end{i}") for i, p in enumerate(places)])
+    found = {row[0]: row[1:] for row in collect_small(ends)}
+    last = [by_stratum({key: own[i]["_b"] for key, own in found.items() if own[i]}) for i in range(count)]
+    offsets = [by_stratum({key: own[i]["_off"] for key, own in found.items() if own[i]}) for i in range(count)]
+    in_last = [F.coalesce(F.col("_b") == b, F.lit(False)) for b in last]
+    near = reduce(Column.__or__, in_last)
+
+    def passed(tests: list[Column]) -> Column:
+        return reduce(Column.__add__, [t.cast("int") for t in tests])
+
+    # Where a stratum has no row before a cut, all its rows are past it.
+    far = keyed.where(~near).withColumn("_passed", passed([F.coalesce(F.col("_b") > b, F.lit(True)) for b in last]))
+    number = F.row_number().over(Window.partitionBy(stratum, "_b").orderBy("_h1", "_h2")) - 1
+    ranked = keyed.where(near).withColumn("_number", number)
+    position = [F.coalesce(*[F.when(own, off) for own, off in zip(in_last, offsets, strict=True)]) + F.col("_number") >= p for p in places]
+    ranked = ranked.withColumn("_passed", passed(position)).drop("_number")
+    return far.unionByName(ranked).drop("_h1", "_h2", "_b")
 
 
 def _stratum_sizes(df: DataFrame, strata: str) -> dict:
@@ -93,15 +107,11 @@ def stratified_split(
 
 
 def _assign(df: DataFrame, stratify: str, seed: int, test_q: dict, val_q: dict, rows: int) -> DataFrame:
-    pos = seeded_positions(df, [stratify], seed, rows=rows, strata_count=len(test_q))
-    tq = F.lit(0)
-    vq = F.lit(0)
-    for k in test_q:
-        match = F.col(stratify) == F.lit(k) if k is not None else F.col(stratify).isNull()
-        tq = F.when(match, F.lit(test_q[k])).otherwise(tq)
-        vq = F.when(match, F.lit(val_q[k])).otherwise(vq)
-    split = F.when(F.col("_pos") < tq, F.lit(TEST)).when(F.col("_pos") < tq + vq, F.lit(VALIDATION)).otherwise(F.lit(TRAIN))
-    return pos.withColumn(SPLIT, split).drop("_pos")
+    if not test_q:
+        return df.withColumn(SPLIT, F.lit(TRAIN))
+    cuts = {k: [test_q[k], test_q[k] + val_q[k]] for k in test_q}
+    names = F.array(*[F.lit(name) for name in (TEST, VALIDATION, TRAIN)])
+    return passed_cuts(df, stratify, cuts, seed, rows).withColumn(SPLIT, F.get(names, F.col("_passed"))).drop("_passed")
 
 
 def family_holdout_split(
@@ -130,5 +140,5 @@ def sample_flows(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
         return df
     n = df.count()
     k = math.floor(n * fraction)
-    pos = seeded_positions(df.withColumn("_one", F.lit(1)), ["_one"], seed, content=df.columns, rows=n, strata_count=1)
-    return pos.where(F.col("_pos") < k).drop("_pos", "_one")
+    placed = passed_cuts(df.withColumn("_one", F.lit(1)), "_one", {1: [k]}, seed, n, content=df.columns)
+    return placed.where("_passed = 0").drop("_passed", "_one")

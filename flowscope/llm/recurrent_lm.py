@@ -73,9 +73,14 @@ class RecurrentModel:
     The first axis of ``gates`` and ``back`` stands for the update gate, the reset gate and the new state.
     """
 
-    def __init__(self, counts: np.ndarray, hidden: int = 32, class_size: int = 64, seed: int = 3):
+    def __init__(self, counts: np.ndarray, hidden: int = 16, class_size: int = 160, seed: int = 3):
         rng, items = np.random.default_rng(seed), len(counts)
-        self.edges = np.append(np.arange(0, items, class_size), items)
+        # Classes hold similar sums of square roots of counts: few items where these are frequent, ``class_size`` on average.
+        roots = np.sqrt(counts + 0.5)
+        place = (np.cumsum(roots) - roots / 2) / roots.sum() * (items / class_size)
+        # An item that is more frequent than the one before it, such as the one for all other words, begins a class.
+        starts = np.flatnonzero((np.diff(np.floor(place), prepend=-1) > 0) | (np.diff(counts, prepend=counts[0]) > 0))
+        self.edges = np.append(starts, items)
         self.class_of = np.repeat(np.arange(len(self.edges) - 1), np.diff(self.edges))
         shares = np.log((counts + 0.5) / (counts + 0.5).sum())
         totals = np.log(np.add.reduceat(np.exp(shares), self.edges[:-1]))
@@ -127,7 +132,8 @@ class RecurrentModel:
             into_states = error.T @ w["classes"]
             slopes["items"], slopes["item_bias"] = np.zeros_like(w["items"]), np.zeros_like(w["item_bias"])
         ends = np.searchsorted(classes, np.arange(len(self.edges)))
-        for number in np.flatnonzero(np.diff(ends)):
+        # The only item of a class is certain within it.
+        for number in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.edges) > 1)):
             own, span = slice(ends[number], ends[number + 1]), slice(self.edges[number], self.edges[number + 1])
             chances = w["items"][span] @ states[own].T + w["item_bias"][span, None]
             picks = items[own] - self.edges[number], rows[: ends[number + 1] - ends[number]]
@@ -169,9 +175,15 @@ class RecurrentModel:
                 waiting, held = [], 0
         return found
 
-    def train(self, items: np.ndarray, bounds: np.ndarray, lane_count: int = 64, steps: int = 16, rate: float = 0.1) -> None:
-        """One pass of truncated back-propagation with a rate per weight that falls with its past slopes."""
-        places, begins = lanes(bounds, lane_count)
+    def train(self, items: np.ndarray, bounds: np.ndarray, lane_count: int = 128, steps: int = 16, rate: float = 0.3) -> None:
+        """One pass of truncated back-propagation with a rate per weight that falls with its past slopes.
+
+        The state is carried through half a lane's length at least; where a longer document is cut, it starts anew,
+        so that no lane outlasts the others.
+        """
+        length = max(steps, len(items) // (2 * lane_count))
+        cuts = [np.arange(a, b, length) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+        places, begins = lanes(np.append(np.concatenate(cuts), bounds[-1]), lane_count)
         past = {k: np.full_like(v, 1e-2) for k, v in self.weights.items()}
         state = np.zeros((len(places), self.weights["back"].shape[1]), np.float32)
         for at in range(0, places.shape[1], steps):
@@ -195,19 +207,26 @@ class RecurrentModel:
         self.outputs(before[real], window[real], slopes)
         into_before = np.zeros_like(before)
         into_before[real] = slopes.pop("states")
-        into_gates = np.empty((3, *before.shape), np.float32)
-        slopes["back"] = np.zeros_like(back)
+        keep, reset, new, turned = (np.stack(part) for part in zip(*kept, strict=True))
+        # How much of a step's gradient reaches each gate; only the gradient itself has to be followed step by step.
+        shares = np.stack([(before - new) * keep * (1 - keep), turned * reset * (1 - reset), 1 - new * new], axis=1)
+        shares[:, 2] *= 1 - keep
+        shares[:, 1] *= shares[:, 2]
+        into_gates = np.empty_like(shares)
+        into_turned = np.empty_like(shares)
+        turning, carried = back.transpose(0, 2, 1).copy(), ~begins[..., None]
         later = np.zeros_like(last)
         for step in range(len(window) - 1, -1, -1):
-            keep, reset, new, turned = kept[step]
-            into_new = later * (1 - keep) * (1 - new * new)
-            into_gates[0, step] = later * (before[step] - new) * keep * (1 - keep)
-            into_gates[1, step] = into_new * turned * reset * (1 - reset)
-            into_gates[2, step] = into_new
-            into_turned = np.stack([into_gates[0, step], into_gates[1, step], into_new * reset])
-            slopes["back"] += before[step].T @ into_turned
-            later = later * keep + (into_turned @ back.transpose(0, 2, 1)).sum(axis=0) + into_before[step]
-            later[begins[step]] = 0
+            np.multiply(shares[step], later, out=into_gates[step])
+            into_turned[step] = into_gates[step]
+            into_turned[step, 2] *= reset[step]
+            later *= keep[step]
+            later += np.matmul(into_turned[step], turning).sum(axis=0)
+            later += into_before[step]
+            later *= carried[step]
+        hidden = last.shape[1]
+        slopes["back"] = before.reshape(-1, hidden).T @ into_turned.transpose(1, 0, 2, 3).reshape(3, -1, hidden)
+        into_gates = into_gates.transpose(1, 0, 2, 3)
         found = window[real]
         order = np.argsort(found, kind="stable")
         used, starts = np.unique(found[order], return_index=True)
@@ -289,7 +308,12 @@ def trained_model(docs: DataFrame, table: WordTable, rounds: int, train_part: in
 
         rows = docs.select("text").where(part == number).mapInArrow(train, "weights binary, tokens long")
         sums = rows.rdd.map(lambda r: (np.frombuffer(r.weights, np.float32) * np.float64(r.tokens), r.tokens))
-        flat, tokens = sums.treeAggregate((0.0, 0), lambda a, b: (a[0] + b[0], a[1] + b[1]), lambda a, b: (a[0] + b[0], a[1] + b[1]))
+
+        def add(a: tuple, b: tuple) -> tuple:
+            return a[0] + b[0], a[1] + b[1]
+
+        # With four levels, the driver merges the fourth root of the number of tasks.
+        flat, tokens = sums.treeAggregate((0.0, 0), add, add, depth=4)
         at = 0
         for name, weights in model.weights.items() if tokens else ():
             model.weights[name] = (flat[at : at + weights.size] / tokens).astype(np.float32).reshape(weights.shape)

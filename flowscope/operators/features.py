@@ -124,16 +124,23 @@ def align_features(
     features: list[str] = MODEL_FEATURES,
     map_col: str | None = None,
     keep: list[str] | None = None,
+    array_col: str | None = None,
 ) -> DataFrame:
     """Scoring input in the model's column order, one output row per input row.
 
-    Input is either flat columns or a ``map_col`` of feature name to value. ``Protocol``
+    Input is flat columns, a ``map_col`` of feature name to value, or an ``array_col`` of values in the order of
+    ``MODEL_FEATURES``. An array is taken as it is, derived features included: further values are dropped, and
+    missing or null ones count 0. Otherwise ``Protocol``
     defaults to 6. Unless a row supplies ``Flow_Packet_Density``, its derived features
     are computed from its base values (NaN and null then count 0); a row that supplies
     it keeps its own derived values. Missing features are padded with 0.
     Columns: ``keep``, then ``features`` as doubles.
     """
     keep = list(keep or [])
+    if array_col is not None:
+        places = {c: i for i, c in enumerate(MODEL_FEATURES)}
+        given = {c: F.get(array_col, places[c]).cast("double") if c in places else F.lit(None) for c in features}
+        return df.select(*keep, *[F.coalesce(value, F.lit(0.0)).alias(c) for c, value in given.items()])
     derived = [c for c in features if c in DERIVED_NAMES]
     base = [c for c in features if c not in DERIVED_NAMES]
     if map_col is not None:

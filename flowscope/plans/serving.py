@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from flowscope.functions.schema import MODEL_FEATURES, SPLIT
 from flowscope.operators import packets as pk
@@ -63,7 +64,9 @@ def score_flows(
     requests: DataFrame | None = None,
     registry_root: str | None = None,
 ) -> DataFrame:
-    """Score every direct scoring request (a sparse feature map) with the champion model.
+    """Score every direct scoring request with the champion model.
+
+    A request's ``features`` are a sparse map by name, or an array in the order of ``MODEL_FEATURES``.
 
     Model, version and threshold come from the registry written under ``registry_root``, so that a release takes
     effect with the next run. ``model_path`` names a pipeline that isn't in the registry.
@@ -72,7 +75,8 @@ def score_flows(
     """
     model, deployed = loaded_model(spark, data_dir, registry_root, version, model_path)
     reqs = requests if requests is not None else read_table(spark, data_dir, "predict_requests")
-    aligned = align_features(reqs, features=model_features(model), map_col="features", keep=["request_id"])
+    form = "array_col" if isinstance(reqs.schema["features"].dataType, ArrayType) else "map_col"
+    aligned = align_features(reqs, features=model_features(model), keep=["request_id"], **{form: "features"})
     return score_aligned(aligned, model, deployed.version, deployed.threshold, ["request_id"]).drop("_raw_probability")
 
 

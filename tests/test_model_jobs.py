@@ -81,6 +81,12 @@ def test_scoring_follows_a_release_without_a_path(spark, small_dir, scratch):
     before = scores()
     assert {v for _, v in before.values()} == {3} and len(before) == read_table(spark, small_dir, "predict_requests").count()
     assert before == scores(f"{scratch}/old")
+    # The same requests as arrays of all features.
+    requests = read_table(spark, small_dir, "predict_requests")
+    flat = align_features(requests, map_col="features", keep=["request_id"])
+    arrays = flat.select("request_id", F.array(*MODEL_FEATURES).alias("features"))
+    found = serving.score_flows(spark, small_dir, registry_root=root, requests=arrays).collect()
+    assert {r.request_id: (r.probability, r.model_version) for r in found} == before
     write_registry(apply_decision(registry, 3, 5, 5), root)
     after = scores()
     assert {v for _, v in after.values()} == {5}

@@ -129,6 +129,16 @@ def test_feature_matrix_replaces_non_finite(spark):
     assert (r.is_attack, r.Label) == (1, "DDoS")
 
 
+def test_align_features_from_arrays(spark):
+    # Made-up scoring requests: one value too many, too few values with a null among them, and none.
+    df = spark.createDataFrame([(1, [float(i) for i in range(72)]), (2, [1.0, None, 3.0]), (3, None)], "id int, features array<double>")
+    rows = {r.id: r[1:] for r in fe.align_features(df, array_col="features", keep=["id"]).collect()}
+    assert rows[1] == tuple(float(i) for i in range(71))
+    assert rows[2] == (1.0, 0.0, 3.0, *[0.0] * 68) and rows[3] == (0.0,) * 71
+    last = fe.align_features(df, features=fe.MODEL_FEATURES[:-3:-1], array_col="features").first()
+    assert tuple(last) == (70.0, 69.0)
+
+
 def test_align_features_from_maps(spark):
     # Made-up scoring requests.
     df = spark.createDataFrame(

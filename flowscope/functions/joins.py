@@ -26,23 +26,6 @@ def join_small(
     return big.join(side, on=on, how=how)
 
 
-def join_bounded(
-    big: DataFrame,
-    small: DataFrame,
-    on: list[str],
-    row_bound: int,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join ``big`` with ``small`` whose row count is at most ``row_bound`` by construction
-    (for example one row per stratum and bucket); broadcast when that bound is small.
-
-    Nothing is run to measure ``small``; beyond ``max_rows`` the join shuffles.
-    """
-    side = F.broadcast(small) if row_bound <= max_rows else small
-    return big.join(side, on=on, how=how)
-
-
 def collect_small(df: DataFrame, max_rows: int = 100_000) -> list:
     """Collect a configuration table (rules, registry) after checking it is bounded."""
     rows = df.limit(max_rows + 1).collect()

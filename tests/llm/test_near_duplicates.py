@@ -7,6 +7,7 @@ import pytest
 import xxhash
 
 from flowscope.llm import adaptive_scan, groups, pivot_dedup, simhash_trees
+from flowscope.llm.vectors import unit_rows
 
 
 def smallest_reachable(nodes, linked):
@@ -181,3 +182,29 @@ def test_repeated_rows_do_not_push_out_neighbours(spark):
     several = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (2, [1.0, 1.0]), (3, [1.0, 3.0])], schema)
     found = adaptive_scan.nearest_vectors(several, several.where("vec_id = 1"), wanted=2).orderBy("rank").collect()
     assert [(r.vec_id, round(r.score, 3)) for r in found] == [(2, 0.707), (3, 0.316)]
+
+
+@pytest.mark.parametrize("block_rows", [2048, 100])
+def test_pivot_lists_find_links_among_vectors_that_lean_one_way(spark, block_rows):
+    rng = np.random.default_rng(5)
+    held = unit_rows(2 * unit_rows(rng.normal(size=(1, 64))) + unit_rows(rng.normal(size=(3000, 64))))
+    held[:600] = unit_rows(held[600:1200] + 0.33 * unit_rows(rng.normal(size=(600, 64))))
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(held)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in pivot_dedup.linked_vectors(frame, block_rows=block_rows).collect()}
+    near = held @ held.T
+    want = (near >= 0.93).sum(axis=1) - 1
+    assert near.mean() > 0.78 and want.sum() > 1000
+    assert all(got[i] <= n for i, n in enumerate(want))
+    assert sum(got.values()) >= 0.97 * want.sum()
+
+
+def test_pivot_candidates_are_a_shrinking_share_of_all_pairs():
+    rng = np.random.default_rng(6)
+    held = unit_rows(2 * unit_rows(rng.normal(size=(1, 128))) + unit_rows(rng.normal(size=(9000, 128))))
+    shares = []
+    for pivots in (512, 1024):
+        orders = pivot_dedup.fitted_index(held[: 4 * pivots], pivots, 0.93).describe(held[-2000:])
+        marks = np.zeros((2000, pivots), np.float32)
+        np.put_along_axis(marks, orders, 1, 1)
+        shares.append(((marks @ marks.T) >= 2).mean())
+    assert shares[0] < 0.15 and shares[1] < 0.6 * shares[0]

@@ -183,7 +183,10 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93, pivots: int | None
     distinct.mapInArrow(describe, schema).write.parquet(described)
     lists = spark.read.parquet(described).withColumn("pivot", F.explode("nearest"))
     keys = ["label", "width", "pivot", "second"]
-    long = lists.groupBy(*keys[:3]).agg((F.count("*") > block_rows).alias("long")).where("long")
+    # Written, so that Spark knows how few long lists there are and need not shuffle the vectors to find theirs.
+    crowded = scratch_path(spark, "long-lists")
+    lists.groupBy(*keys[:3]).agg((F.count("*") > block_rows).alias("long")).where("long").write.parquet(crowded)
+    long = spark.read.parquet(crowded)
     later = F.filter("nearest", lambda other: other > F.col("pivot"))
     seconds = F.when(F.col("long") & (F.size("nearest") > 1), later).otherwise(F.array(F.lit(WHOLE)))
     lists = lists.join(long, keys[:3], "left").withColumn("second", F.explode(seconds)).drop("long")

@@ -203,3 +203,18 @@ def test_select_candidate_ties_go_to_lowest_version(spark):
     versions = spark.createDataFrame([(1, "gbt"), (2, "gbt")], "model_version int, algorithm string")
     got = {r.model_version: r.selected for r in am.select_candidate(scores, versions).collect()}
     assert got == {1: True, 2: False}
+
+
+def test_drift_of_many_groups_matches_brute_force(spark):
+    """Values made up for the test: ties, values outside the reference's range, and a group without finite values."""
+    reference = [1.0, 2.0, 2.0, 3.0, 5.0, 8.0, None]
+    groups = {1: [2.0, 2.0, 3.0], 2: [-4.0, 0.0, 9.0, 9.0], 3: [4.0], 4: [1.0, 2.0, 2.0, 3.0, 5.0, 8.0], 5: [float("nan"), None]}
+    ref = spark.createDataFrame([(v,) for v in reference], "v double")
+    cur = spark.createDataFrame([(g, v) for g, held in groups.items() for v in held], "g int, v double")
+    want = {g: _brute_ks(reference[:-1], held) for g, held in groups.items() if g != 5}
+    got = {r.g: r for r in dr.ks_drift(ref, cur, ["v"], "g").collect()}
+    assert {g: r.ks_statistic for g, r in got.items()} == pytest.approx(want)
+    assert {g: (r.n_reference, r.n_current) for g, r in got.items()} == {g: (6, len(groups[g])) for g in want}
+    tagged = ref.selectExpr("0 AS g", "v").unionByName(cur)
+    periods = dr.ks_drift_periods(tagged, ["v"], "g", 0, [1, 2, 3, 4, 5]).collect()
+    assert {r.g: r.ks_statistic for r in periods} == pytest.approx(want)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,3 +63,20 @@ def test_a_later_run_reads_new_files_and_extends_flows(spark, data_root):
     late = streamed(spark, source, state)
     assert sum(r.frames for r in early.values()) < sum(r.frames for r in late.values())
     assert {k: r.frames for k, r in late.items()} == {k: n for k, (n, _) in walked_flows(frames).items()}
+
+
+def test_a_later_run_computes_only_captures_with_new_frames(spark, data_root):
+    frames = spark.read.parquet(os.path.join(data_root, "sf0.001", "packets.parquet"))
+    captures = sorted(r.capture_file for r in frames.select("capture_file").distinct().collect())
+    late = F.col("capture_file").isin(captures[3], captures[5]) & (F.col("frame_no") % 2 == 1)
+    source, state = tempfile.mkdtemp(prefix="frames-"), tempfile.mkdtemp(prefix="flows-")
+    frames.where(~late).write.mode("append").parquet(source)
+    streamed(spark, source, state)
+    frames.where(late).write.mode("append").parquet(source)
+    got = streamed(spark, source, state)
+    assert {k: r.frames for k, r in got.items()} == {k: n for k, (n, _) in walked_flows(frames).items()}
+    runs = [spark.read.parquet(str(folder)) for folder in Path(state).glob("flows-*/run-*")]
+    held = sorted((sorted({r.capture_file for r in run.select("capture_file").collect()}) for run in runs), key=len)
+    assert held == [[c for c in (captures[3], captures[5]) if frames.where(late & (F.col("capture_file") == c)).count()], captures]
+    assert streamed(spark, source, state).keys() == got.keys()
+    assert len(list(Path(state).glob("flows-*/run-*"))) == 2

@@ -92,3 +92,21 @@ def test_prepare_from_csv_exports_then_cached(spark, scratch):
     assert (first.status, first.total_records, first.attacks, first.benign) == ("success", 3, 1, 2)
     second = prepare_dataset(spark, os.path.join(scratch, "exports"), out).collect()[0]
     assert second.status == "cached" and second.total_records == 3
+
+
+def test_exports_with_different_headers_are_joined_by_name(spark, tmp_path):
+    """Lines made up for the test: spaces and slashes in headers, a repeated column, another order, and columns that come and go."""
+    first = [" Flow Bytes/s,Label, Fwd Header Length, Fwd Header Length", "1.5,BENIGN,20,21", "Infinity,Bot,22,23"]
+    second = ["Label,Idle Mean,Flow Bytes/s", "BENIGN,7,2.5", "NA,oops,3"]
+    for name, lines in (("a.csv", first), ("b.csv", second), ("c.csv", second[:1])):
+        (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    flows = read_flow_csv(spark, str(tmp_path))
+    columns = ["Flow_Bytes_s", "Label", "Fwd_Header_Length", "Fwd_Header_Length_duplicated_0", "Idle_Mean"]
+    assert [c for c in flows.columns if c != "source_file"] == columns
+    rows = {tuple(r) for r in flows.select(columns).collect()}
+    assert rows == {
+        (1.5, "BENIGN", 20.0, 21.0, None),
+        (None, "Bot", 22.0, 23.0, None),
+        (2.5, "BENIGN", None, None, 7.0),
+        (3.0, None, None, None, None),
+    }

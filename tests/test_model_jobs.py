@@ -6,13 +6,14 @@ import os
 import time
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from flowscope.functions.schema import MODEL_FEATURES
 from flowscope.operators import drift as dr
 from flowscope.operators.assessment import apply_decision
 from flowscope.operators.features import align_features
-from flowscope.operators.training import TRAINERS, TUNING, fit_classifier, tune_classifier
+from flowscope.operators.training import TRAINERS, TUNING, fit_classifier, refit_final, tune_classifier
 from flowscope.plans import drift_jobs, flow_reports, retrain, serving, training_jobs
 from flowscope.plans.training_jobs import DEFAULT_SPACE
 from flowscope.sources.event_log import EventLog
@@ -119,3 +120,22 @@ def test_serving_drift_matches_each_day_alone(spark, small_dir):
     assert all((got[f].ks_statistic, got[f].n_current) == (alone[f].ks_statistic, alone[f].n_current) for f in got)
     share = sum(r.drift_detected for r in alone.values()) / 71
     assert all(r.drifted_share == pytest.approx(share) and r.retune == (share >= 0.2) for r in got.values())
+
+
+def test_refit_learns_from_all_but_test_rows(spark, small_dir, scratch):
+    rows, feats = training_jobs.frame(spark, small_dir)
+    path = os.path.join(scratch, "final")
+    got = refit_final(rows, feats, TRAINERS["decision_tree"], model_path=path).metrics.collect()[0]
+    test = rows.where("split = 'test'")
+    assert (got.fit_rows, got.test_rows, got.feature_count) == (rows.where("split <> 'test'").count(), test.count(), len(feats))
+    right = PipelineModel.load(path).transform(test).where("prediction = is_attack").count()
+    assert got.accuracy == pytest.approx(right / got.test_rows)
+    # Turned labels of test rows change the verdict on the model, not the model.
+    turned = rows.withColumn("is_attack", F.when(F.col("split") == "test", 1 - F.col("is_attack")).otherwise(F.col("is_attack")))
+    again = refit_final(turned, feats, TRAINERS["decision_tree"]).metrics.collect()[0]
+    assert again.accuracy == pytest.approx(1 - got.accuracy)
+
+
+def test_decision_tree_finds_most_attacks(spark, data_root):
+    got = training_jobs.train_decision_tree(spark, os.path.join(data_root, "sf0.1")).collect()[0]
+    assert got.train_rows > 5000 and got.recall >= 0.9 and got.roc_auc >= 0.9

@@ -22,6 +22,12 @@ COLUMNS = 16
 """Dimensions read before each test."""
 SEEDS = 256
 """Vectors of a list whose whole distances set the first limit."""
+CELLS = 1 << 20
+"""Distances held at a time."""
+SPARSE = 16
+"""Once at most one in this many distances is left, they are followed one by one."""
+PAIRS = 1 << 16
+"""Pairs of vectors whose cosines are computed at a time."""
 FOUND_SCHEMA = "query_id long, vec_id long, score double"
 
 
@@ -29,7 +35,7 @@ def fitted_centres(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarra
     """Centres of ``count`` lists by spherical k-means."""
     centres = sample[:: max(1, len(sample) // count)][:count]
     for _ in range(rounds):
-        nearest = (sample @ centres.T).argmax(axis=1)
+        nearest = np.concatenate([(sample[i : i + 2048] @ centres.T).argmax(axis=1) for i in range(0, len(sample), 2048)])
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, sample)
         sizes = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -42,29 +48,63 @@ def rotation(width: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(width).normal(size=(width, width)))[0]
 
 
-def scan_block(rows: np.ndarray, query: np.ndarray, seeds: np.ndarray, wanted: int, doubt: float) -> np.ndarray:
-    """Numbers of the rows (rotated) that may be among the ``wanted`` nearest to ``query``.
+def scan_block(rows: np.ndarray, queries: np.ndarray, worst: np.ndarray, doubt: float) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the queries and rows (both rotated) that may be near each other.
 
-    The worst distance allowed comes from the rows numbered ``seeds``, which have different ids. ``doubt`` is how many standard errors an
+    ``worst`` is the largest squared distance that each query allows. ``doubt`` is how many standard errors an
     estimate from the columns read so far must lie beyond it for a row to be abandoned.
     """
+    width = queries.shape[1]
+    partial, left = np.zeros((len(queries), len(rows))), np.ones((len(queries), len(rows)), bool)
+    pairs = None
+    for start in range(0, width, COLUMNS):
+        read = min(start + COLUMNS, width)
+        limit = worst * (1 + doubt * ((1 - read / width) / read) ** 0.5) ** 2 + 1e-9
+        some, others = queries[:, start:read], rows[:, start:read]
+        if pairs is None:
+            partial += (some * some).sum(axis=1)[:, None] + (others * others).sum(axis=1) - 2 * (some @ others.T)
+            left &= partial * (width / read) <= limit[:, None]
+            if np.count_nonzero(left) * SPARSE <= left.size:
+                pairs = np.nonzero(left)
+                partial = partial[pairs]
+        else:
+            apart = others[pairs[1]] - some[pairs[0]]
+            partial = partial + np.einsum("ij,ij->i", apart, apart)
+            near = partial * (width / read) <= limit[pairs[0]]
+            pairs, partial = (pairs[0][near], pairs[1][near]), partial[near]
+    return np.nonzero(left) if pairs is None else pairs
+
+
+def allowed_distances(seeds: np.ndarray, names: np.ndarray, queries: np.ndarray, ids: np.ndarray, wanted: int) -> np.ndarray:
+    """The squared distance of each query's ``wanted``-th nearest seed with another id; infinite if there are fewer."""
     if len(seeds) < wanted:
-        return np.arange(len(rows))
-    width = len(query)
-    first = rows[seeds] - query
-    worst = np.partition((first * first).sum(axis=1), wanted - 1)[wanted - 1]
-    apart = rows[:, :COLUMNS] - query[:COLUMNS]
-    partial, left = np.einsum("ij,ij->i", apart, apart), np.arange(len(rows))
-    for read in range(COLUMNS, width + COLUMNS, COLUMNS):
-        read = min(read, width)
-        margin = 1 + doubt * ((1 - read / width) / read) ** 0.5
-        near = partial * (width / read) <= worst * margin**2 + 1e-9
-        left, partial = left[near], partial[near]
-        if read == width:
-            break
-        apart = rows[left, read : read + COLUMNS] - query[read : read + COLUMNS]
-        partial = partial + np.einsum("ij,ij->i", apart, apart)
-    return left
+        return np.full(len(queries), np.inf)
+    apart = (queries * queries).sum(axis=1)[:, None] + (seeds * seeds).sum(axis=1) - 2 * (queries @ seeds.T)
+    apart[names == ids[:, None]] = np.inf
+    return np.partition(apart, wanted - 1, axis=1)[:, wanted - 1]
+
+
+def nearest_in_list(rows: np.ndarray, names: np.ndarray, queries: np.ndarray, ids: np.ndarray, wanted: int, doubt: float) -> Iterator[tuple]:
+    """Arrays of query ids, the names of their ``wanted`` nearest rows and the cosines, for some queries at a time."""
+    turn = rotation(rows.shape[1])
+    turned, turned_queries = rows @ turn, queries @ turn
+    _, first, codes = np.unique(names, return_index=True, return_inverse=True)
+    # One more than needed, in case the query's own id is among them.
+    seeds = np.sort(first)[: SEEDS + 1]
+    step = max(1, CELLS // len(rows))
+    for start in range(0, len(queries), step):
+        own, some = ids[start : start + step], turned_queries[start : start + step]
+        worst = allowed_distances(turned[seeds], names[seeds], some, own, wanted)
+        at, left = scan_block(turned, some, worst, doubt)
+        other = names[left] != own[at]
+        at, left = at[other], left[other]
+        parts = [slice(i, i + PAIRS) for i in range(0, len(at), PAIRS)]
+        scores = np.concatenate([np.zeros(0), *((rows[left[p]] * queries[start + at[p]]).sum(axis=1) for p in parts)])
+        best = np.lexsort((names[left], -scores, at))
+        # An id counts once for a query, with its best vector.
+        best = best[np.sort(np.unique(at[best] * len(names) + codes[left[best]], return_index=True)[1])]
+        best = best[np.arange(len(best)) - np.searchsorted(at[best], at[best]) < wanted]
+        yield own[at[best]], names[left[best]], scores[best]
 
 
 def nearest_vectors(
@@ -132,7 +172,8 @@ def nearest_vectors(
     asked = ready[1].dropDuplicates(["vec_id", "embedding"]).mapInArrow(dealt(sizes), schema).withColumn("list", F.explode("lists")).drop("lists")
     asked_sizes = asked.groupBy("width", "list").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("asked_blocks"))
     held_sizes = placed.groupBy("width", "list").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("held_blocks"))
-    blocks = held_sizes.join(asked_sizes, ["width", "list"])
+    # The small side by far: queries are few before they are dealt to their lists, but not after.
+    blocks = F.broadcast(held_sizes.join(asked_sizes, ["width", "list"]))
 
     def spread(rows: DataFrame, own: str, other: str, query: bool) -> DataFrame:
         """Each block of a list meets each block of its queries."""
@@ -148,20 +189,10 @@ def nearest_vectors(
             is_query = unit.column("query").to_numpy(zero_copy_only=False)
             ids = unit.column("vec_id").to_numpy()
             rows = unit_rows(matrix(unit.column("embedding"), width))
-            turned = rows @ rotation(width)
-            candidates, names = rows[~is_query], ids[~is_query]
-            scanned, results = np.ascontiguousarray(turned[~is_query]), []
-            # One more than needed, in case the query's own id is among them.
-            seeds = np.sort(np.unique(names, return_index=True)[1])[: SEEDS + 1]
-            for at in np.flatnonzero(is_query):
-                left = scan_block(scanned, turned[at], seeds[names[seeds] != ids[at]], wanted, doubt)
-                left = left[names[left] != ids[at]]
-                scores = (candidates[left] * rows[at]).sum(axis=1)
-                best = np.lexsort((names[left], -scores))
-                best = best[np.sort(np.unique(names[left[best]], return_index=True)[1])[:wanted]]
-                results += [(ids[at], names[left[i]], scores[i]) for i in best]
-            if results:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*results, strict=True)], ["query_id", "vec_id", "score"])
+            if is_query.all() or not is_query.any():
+                continue
+            for found in nearest_in_list(rows[~is_query], ids[~is_query], rows[is_query], ids[is_query], wanted, doubt):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["query_id", "vec_id", "score"])
 
     both = spread(placed, "held", "asked", False).unionByName(spread(asked, "asked", "held", True))
     found = gathered_units(both, keys).mapInArrow(search, FOUND_SCHEMA).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from flowscope.llm import adaptive_scan, groups, pivot_dedup, simhash_trees
-from flowscope.llm.vectors import unit_rows
+from flowscope.llm.vectors import sampled_vectors, unit_rows
 
 
 def smallest_reachable(nodes, linked):
@@ -170,6 +171,29 @@ def test_adaptive_scan_finds_the_nearest(vectors):
     assert adaptive_scan.nearest_vectors(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_adaptive_scan_never_broadcasts_vectors(vectors, spark):
+    _, frame = vectors
+    least = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = adaptive_scan.nearest_vectors(frame, frame.where("vec_id % 20 = 0"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", least)
+    assert plan.count("BuildRight") >= 2
+    assert "BuildLeft" not in plan
+
+
+def test_sample_has_the_rows_with_the_smallest_hashes(spark):
+    rows = [([float(i), 1.0] if i % 5 else [1.0, float(i), 2.0],) for i in range(300)] + [([7.0, 1.0],)] * 200
+    frame = spark.createDataFrame(rows, "v array<float>").repartition(4)
+    for count in (1, 40, 250, 1000):
+        want = [r.v for r in frame.orderBy(F.xxhash64("v"), "v").limit(count).collect()]
+        got = sampled_vectors(frame, "v", count)
+        assert sum(map(len, got.values())) == len(want)
+        for width, found in got.items():
+            np.testing.assert_array_equal(found, unit_rows(np.array([v for v in want if len(v) == width])))
+
+
 def test_repeated_rows_do_not_push_out_neighbours(spark):
     rng = np.random.default_rng(13)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(400, 16)).astype("f4"))]

@@ -8,6 +8,7 @@ all meet. Only then are frames numbered and decoded. The rows are the same for a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ from flowscope.sources.captures import (
 )
 
 RANGE_BYTES = 64 << 20
+OPENING_BYTES = 1 << 18
+"""Opening a file takes about as long as reading this much of it."""
 CHUNK_BYTES = 4 << 20
 LARGEST_GUESSED = 1 << 18
 """Captured bytes of a record that a guess accepts, the most that capture tools write. Others are still read."""
@@ -132,8 +135,11 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spread(ranges: DataFrame) -> DataFrame:
-    """One range per task, as far as the number of ranges allows."""
-    return ranges.repartition(max(1, min(ranges.count(), 100_000)))
+    """Deal out ranges so that large ones have a task each and many small files share one."""
+    work = F.sum(F.col("until") - F.col("begin") + OPENING_BYTES)
+    count, total = ranges.agg(F.count("*"), F.coalesce(work, F.lit(0))).first()
+    least = min(count, ranges.sparkSession.sparkContext.defaultParallelism)
+    return ranges.repartition(max(1, least, math.ceil(total / RANGE_BYTES)))
 
 
 def joined_ranges(files: DataFrame, range_bytes: int) -> DataFrame:

@@ -166,3 +166,12 @@ def test_ranges_of_any_size_give_the_same_frames(spark, scratch, range_bytes):
         frames_, reason = cap.decode_pcap(content) if content else ([], None)
         assert [r.reject_reason for r in own if r.reject_reason] == ([reason] if reason else [])
         assert [(r.frame_no, r.length, r.protocol, r.dst_port, r.tcp_flags) for r in own if r.frame_no] == [(f[0], *f[2:]) for f in frames_], name
+
+
+def test_small_captures_share_tasks(spark, scratch):
+    """Made-up captures of one frame each."""
+    for i in range(60):
+        (Path(scratch) / f"{i}.pcap").write_bytes(pcap("<", 101, [(i, 0, ipv4(1, b"1234"))]))
+    decoded = decode_capture_files(spark, scratch)
+    assert decoded.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert decoded.count() == 60

@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 
 from flowscope.operators import training as tr
 from flowscope.plans.prepare import prepare_dataset
+from flowscope.session import compiled_wide_rows
 from flowscope.sources.flow_csv import read_flow_csv
 
 
@@ -70,6 +71,15 @@ def test_seeded_search_is_reproducible_and_bounded(spark):
     assert sum(r.best for r in a) == 1
 
 
+def test_wide_rows_are_compiled_and_the_setting_comes_back(spark):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(limit)
+    with pytest.raises(RuntimeError), compiled_wide_rows(spark):
+        assert int(spark.conf.get(limit)) == 8000
+        raise RuntimeError
+    assert spark.conf.get(limit) == before
+
+
 def test_prepare_from_csv_exports_then_cached(spark, scratch):
     # Made-up exports with the meter's header spellings; two files, one repeated row.
     header = " Flow ID, Flow Duration, Total Fwd Packets, Total Backward Packets,Total Length of Fwd Packets, Total Length of Bwd Packets,Flow Bytes/s, Flow Packets/s, Fwd Header Length, Fwd Header Length, Label"

@@ -80,6 +80,16 @@ def test_wide_rows_are_compiled_and_the_setting_comes_back(spark):
     assert spark.conf.get(limit) == before
 
 
+def test_stored_vectors_lie_evenly_on_all_cores(spark):
+    frame, feats = made_up_frame(spark)
+    vectors = tr.FeatureVectors(frame.coalesce(1), feats)
+    _, rows, sizes = vectors.scaled("standard")
+    held = [len(part) for part in rows.rdd.glom().collect()]
+    assert sizes == {"train": 280, "validation": 80, "test": 40} and sum(held) == 400
+    assert len(held) == spark.sparkContext.defaultParallelism and max(held) - min(held) <= len(held)
+    vectors.release()
+
+
 def test_prepare_from_csv_exports_then_cached(spark, scratch):
     # Made-up exports with the meter's header spellings; two files, one repeated row.
     header = " Flow ID, Flow Duration, Total Fwd Packets, Total Backward Packets,Total Length of Fwd Packets, Total Length of Bwd Packets,Flow Bytes/s, Flow Packets/s, Fwd Header Length, Fwd Header Length, Label"

@@ -90,6 +90,18 @@ def test_stored_vectors_lie_evenly_on_all_cores(spark):
     vectors.release()
 
 
+def test_trials_share_their_vectors_and_keep_the_best_model(spark, monkeypatch):
+    frame, feats = made_up_frame(spark)
+    made, make = [], tr.FeatureVectors._make
+    monkeypatch.setattr(tr.FeatureVectors, "_make", lambda self, method: made.append(method) or make(self, method))
+    models = {}
+    space = [tr.SearchParam("max_depth", "int", 1, 6)]
+    trials = tr.tune_classifier(frame, feats, tr.TRAINERS["decision_tree"], space, trials=4, metric="accuracy", fitted=models).collect()
+    assert len(trials) == 4 and made == [None]
+    judged = models["decision_tree"].transform(frame.where("split = 'validation'"))
+    assert judged.where("prediction = is_attack").count() / judged.count() == pytest.approx(max(r.value for r in trials))
+
+
 def test_prepare_from_csv_exports_then_cached(spark, scratch):
     # Made-up exports with the meter's header spellings; two files, one repeated row.
     header = " Flow ID, Flow Duration, Total Fwd Packets, Total Backward Packets,Total Length of Fwd Packets, Total Length of Bwd Packets,Flow Bytes/s, Flow Packets/s, Fwd Header Length, Fwd Header Length, Label"

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+import threading
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -102,6 +103,18 @@ def test_trials_share_their_vectors_and_keep_the_best_model(spark, monkeypatch):
     assert judged.where("prediction = is_attack").count() / judged.count() == pytest.approx(max(r.value for r in trials))
 
 
+def test_tournament_fits_candidates_side_by_side(spark):
+    frame, feats = made_up_frame(spark)
+    both = threading.Barrier(2, timeout=60)
+
+    def tree(params):
+        both.wait()
+        return tr.TRAINERS["decision_tree"].make(params)
+
+    board = tr.model_tournament(frame, feats, [tr.Trainer("first", tree), tr.Trainer("second", tree)]).collect()
+    assert [(r.model, r.status, r.rank) for r in board] == [("first", "OK", 1), ("second", "OK", 2)]
+
+
 def test_prepare_from_csv_exports_then_cached(spark, scratch):
     # Made-up exports with the meter's header spellings; two files, one repeated row.
     header = " Flow ID, Flow Duration, Total Fwd Packets, Total Backward Packets,Total Length of Fwd Packets, Total Length of Bwd Packets,Flow Bytes/s, Flow Packets/s, Fwd Header Length, Fwd Header Length, Label"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowscope.functions.schema import MODEL_FEATURES
 from flowscope.operators import drift as dr
+from flowscope.operators import training
 from flowscope.operators.assessment import apply_decision
 from flowscope.operators.features import align_features
 from flowscope.operators.training import TRAINERS, TUNING, fit_classifier, refit_final, tune_classifier
@@ -21,7 +22,9 @@ from flowscope.sources.registry import attach_models, read_registry, write_regis
 from flowscope.sources.tables import read_table
 
 
-def test_retraining_tunes_compares_and_records(spark, small_dir, scratch):
+def test_retraining_tunes_compares_and_records(spark, small_dir, scratch, monkeypatch):
+    fits, fit = [], training.fit_classifier
+    monkeypatch.setattr(training, "fit_classifier", lambda *args, **more: fits.append((str(args[3:]), more.get("fit_splits"))) or fit(*args, **more))
     registry = os.path.join(scratch, "registry")
     champion_tree = F.when(F.col("alias") == "champion", F.lit("decision_tree")).otherwise(F.col("algorithm"))
     write_registry(read_registry(spark, small_dir).withColumn("algorithm", champion_tree), registry)
@@ -29,6 +32,8 @@ def test_retraining_tunes_compares_and_records(spark, small_dir, scratch):
         spark, small_dir, ["decision_tree"], force_tune=True, tune_seconds=5, registry_root=registry, work_root=scratch
     ).collect()[0]
     assert row.candidate == "decision_tree" and row.tuned
+    # No model is fitted twice, not even the one that won the search.
+    assert len(fits) == len(set(fits))
     assert set(row.params) == {p.name for p in TUNING["decision_tree"].space}
     assert row.champion_recall is not None and row.latency_p95_ms is not None
     assert row.promoted == (row.failures == [])
